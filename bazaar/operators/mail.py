@@ -90,7 +90,8 @@ def mail_lines(files: DataFrame) -> DataFrame:
     raw = F.split(decode_text(F.col("content")), r"\r\n|\r|\n")
     lines = F.filter(F.transform(raw, lambda x: ustrip(x)), lambda x: x != F.lit(""))
     return (
-        files.withColumn("lines", lines)
+        spread(files)
+        .withColumn("lines", lines)
         .withColumn("n_lines", F.size("lines").cast("int"))
         .withColumn("mail_id", F.get(F.col("lines"), 0))
     )
@@ -142,20 +143,60 @@ def parse_mail_events(lines: DataFrame, tz: str = "UTC") -> DataFrame:
     )
 
 
+# Field separator for the one-pass group capture below.
+_SEP = "\u0001\u0002\u0003"
+
+
+def _capture(body: Column, pattern: str, groups: int) -> Column:
+    """All groups of the leftmost match of ``pattern`` in one regex pass, as an array."""
+    refs = _SEP.join(f"${i}" for i in range(1, groups + 1))
+    flags, rest = pattern[: pattern.index(")") + 1], pattern[pattern.index(")") + 1 :]
+    whole = flags + "^.*?" + rest + ".*$"
+    return F.split(F.regexp_replace(body, whole, refs), _SEP)
+
+
+def _sale_candidate(body: Column) -> Column:
+    """Cheap literal tests every sale body must pass before the full pattern runs."""
+    low = F.lower(body)
+    return (
+        low.contains("vendor:")
+        & low.contains("has sold")
+        & body.rlike(r"(?iU)for" + WS + r"+[0-9]+" + WS + r"+credits")
+    )
+
+
+def _purchase_candidate(body: Column) -> Column:
+    low = F.lower(body)
+    return low.contains('you have won the auction of "') & low.contains('" from "') & low.contains(" credits")
+
+
 def extract_fields(events: DataFrame) -> DataFrame:
     """Add sale (``s_*``) and purchase (``p_*``) fields and the first ``reject_reason``.
 
     ``s_ok`` / ``p_ok`` mark files whose body matches the pattern of their
-    subject; every other parsed file gets exactly one reject reason.
+    subject; every other parsed file gets exactly one reject reason. Each
+    body is matched once: literal prefilters skip bodies that cannot match,
+    and the groups of a match are captured together in one array column.
     """
     body = F.col("body")
     timed = F.col("event_time").isNotNull()
-    s_match = timed & (F.col("event_type") == "sale") & body.rlike(SALE_RE)
-    p_match = timed & (F.col("event_type") == "purchase") & body.rlike(PURCHASE_RE)
-    s_amount = F.regexp_extract(body, SALE_RE, 4).try_cast("long")
-    p_amount = F.regexp_extract(body, PURCHASE_RE, 3).try_cast("long")
-    s_ok = s_match & s_amount.isNotNull()
-    p_ok = p_match & p_amount.isNotNull()
+    is_sale = timed & (F.col("event_type") == "sale")
+    is_purchase = timed & (F.col("event_type") == "purchase")
+    out = events.withColumn(
+        "_s_match", F.coalesce(is_sale & _sale_candidate(body) & body.rlike(SALE_RE), F.lit(False))
+    ).withColumn(
+        "_p_match", F.coalesce(is_purchase & _purchase_candidate(body) & body.rlike(PURCHASE_RE), F.lit(False))
+    )
+    out = out.withColumn("_s", F.when(F.col("_s_match"), _capture(body, SALE_RE, 4))).withColumn(
+        "_p", F.when(F.col("_p_match"), _capture(body, PURCHASE_RE, 3))
+    )
+    out = (
+        out.withColumn("s_amount", F.get(F.col("_s"), 3).try_cast("long"))
+        .withColumn("p_amount", F.get(F.col("_p"), 2).try_cast("long"))
+        .withColumn("s_ok", F.col("_s_match") & F.col("s_amount").isNotNull())
+        .withColumn("p_ok", F.col("_p_match") & F.col("p_amount").isNotNull())
+    )
+    s_ok, p_ok = F.col("s_ok"), F.col("p_ok")
     reason = (
         F.when(F.col("n_lines") < MIN_LINES, F.lit("too_few_lines"))
         .when(F.col("_ts_state") == "missing", F.lit("missing_timestamp"))
@@ -166,19 +207,31 @@ def extract_fields(events: DataFrame) -> DataFrame:
         .otherwise(F.lit("unknown_event"))
     )
     return (
-        events.withColumn("s_ok", F.coalesce(s_ok, F.lit(False)))
-        .withColumn("p_ok", F.coalesce(p_ok, F.lit(False)))
-        .withColumn("s_vendor", F.when(F.col("s_ok"), ustrip(F.regexp_extract(body, SALE_RE, 1))))
-        .withColumn("s_item", F.when(F.col("s_ok"), ustrip(F.regexp_extract(body, SALE_RE, 2))))
-        .withColumn("s_customer", F.when(F.col("s_ok"), ustrip(F.regexp_extract(body, SALE_RE, 3))))
-        .withColumn("s_amount", F.when(F.col("s_ok"), s_amount))
-        .withColumn("p_item", F.when(F.col("p_ok"), ustrip(F.regexp_extract(body, PURCHASE_RE, 1))))
-        .withColumn("p_vendor", F.when(F.col("p_ok"), ustrip(F.regexp_extract(body, PURCHASE_RE, 2))))
-        .withColumn("p_amount", F.when(F.col("p_ok"), p_amount))
+        out.withColumn("s_vendor", F.when(s_ok, ustrip(F.get(F.col("_s"), 0))))
+        .withColumn("s_item", F.when(s_ok, ustrip(F.get(F.col("_s"), 1))))
+        .withColumn("s_customer", F.when(s_ok, ustrip(F.get(F.col("_s"), 2))))
+        .withColumn("s_amount", F.when(s_ok, F.col("s_amount")))
+        .withColumn("p_item", F.when(p_ok, ustrip(F.get(F.col("_p"), 0))))
+        .withColumn("p_vendor", F.when(p_ok, ustrip(F.get(F.col("_p"), 1))))
+        .withColumn("p_amount", F.when(p_ok, F.col("p_amount")))
         .withColumn("reject_reason", reason)
+        .drop("_s_match", "_p_match", "_s", "_p")
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it arrives in fewer partitions.
+
+    Parsing is CPU-bound per file; a listing stored as one large row group
+    would otherwise be parsed by a single task. With many input splits this
+    does nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def strip_item_suffix(item: Column, tag: str) -> Column:
     """Remove one trailing ``| <tag>`` (any case and spacing, tag taken literally)."""
     quoted = r"\Q" + tag.replace(r"\E", r"\E\\E\Q") + r"\E"
@@ -194,7 +247,7 @@ def parse_mail(files: DataFrame, tag: str, tz: str = "UTC") -> DataFrame:
     ev = extract_fields(parse_mail_events(mail_lines(files), tz))
     item_clean = F.when(F.col("s_ok"), strip_item_suffix(F.col("s_item"), tag))
     labels = classify_sale(F.col("s_vendor"), F.col("item_clean"))
-    return (
+    parsed = (
         ev.withColumn("item_clean", item_clean)
         .withColumn("_labels", labels)
         .withColumn(
@@ -208,6 +261,17 @@ def parse_mail(files: DataFrame, tag: str, tz: str = "UTC") -> DataFrame:
         )
         .drop("_labels")
     )
+    return _fence(parsed)
+
+
+def _fence(df: DataFrame) -> DataFrame:
+    """Pass rows through a generator so later filters cannot be pushed into the parse.
+
+    A filter on a parsed column would otherwise be rewritten in terms of the
+    parse expressions, moved below the repartition in :func:`spread` and
+    evaluated there again per reference.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def extract_sales(parsed: DataFrame) -> DataFrame:

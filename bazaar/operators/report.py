@@ -11,10 +11,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bazaar.functions.labels import category_label, month_of, profession_label
 from bazaar.functions.period import Period, date_literal, filter_period, ntz_literal
@@ -257,11 +255,13 @@ def category_margin(sales: DataFrame, purchases: DataFrame, period: Period, as_o
     return ranked.select("rank", "category", "sales_credits", "purchase_credits", "margin").orderBy("rank")
 
 
-@F.pandas_udf(T.DoubleType())
-def _round1_half_even(x: pd.Series) -> pd.Series:
-    # Python's round() is correctly rounded half-to-even on the binary value;
-    # used on the single summary row only.
-    return x.map(lambda v: None if pd.isna(v) else float(round(float(v), 1)))
+def _percent_half_even(part, whole):
+    """``100 * part / whole`` rounded to one decimal, half to even, in exact integer arithmetic."""
+    scaled = F.lit(1000) * part
+    q = F.floor(scaled / whole).cast("long")
+    twice_rem = (scaled - q * whole) * 2
+    up = (twice_rem > whole) | ((twice_rem == whole) & (q % 2 == 1))
+    return ((q + F.when(up, 1).otherwise(0)) / F.lit(10.0)).cast("double")
 
 
 def customer_summary(sales: DataFrame, period: Period, as_of: dt.date) -> DataFrame:
@@ -293,10 +293,7 @@ def customer_summary(sales: DataFrame, period: Period, as_of: dt.date) -> DataFr
         F.col("new_customers").cast("long").alias("new_customers"),
         F.col("returning_customers_lifetime").cast("long").alias("returning_customers_lifetime"),
         F.when(act > 0, F.round(F.col("credits") / act, 2)).cast("double").alias("avg_spend_per_customer"),
-        F.when(
-            act > 0,
-            _round1_half_even(F.lit(100.0) * F.col("returning_customers_lifetime").cast("double") / act.cast("double")),
-        )
+        F.when(act > 0, _percent_half_even(F.col("returning_customers_lifetime"), act))
         .otherwise(F.lit(0.0))
         .alias("repeat_rate"),
     )
