@@ -30,13 +30,20 @@ def value_at(position: Column, value: str) -> Column:
 
 
 def lower_quantiles(
-    df: DataFrame, groups: Sequence[str], value: str, qs: dict[str, float]
+    df: DataFrame, groups: Sequence[str], value: str, qs: dict[str, float], nearest: bool = False
 ) -> DataFrame:
-    """Per group, for each ``name -> q``, the value at position ``ceil(q * n)`` (1-based, ascending)."""
+    """Per group, for each ``name -> q``, the value at position ``ceil(q * n)`` (1-based, ascending).
+
+    With ``nearest`` the position is the one closest to ``q * n`` instead.
+    """
     vc = value_counts(df, groups, value)
-    aggs = [
-        value_at(F.greatest(F.ceil(F.lit(q) * F.col("n")), F.lit(1)), value).alias(name) for name, q in qs.items()
-    ]
+
+    def position(q: float):
+        raw = F.lit(q) * F.col("n")
+        pos = F.floor(raw + F.lit(0.5)) if nearest else F.ceil(raw)
+        return F.least(F.greatest(pos, F.lit(1)), F.col("n"))
+
+    aggs = [value_at(position(q), value).alias(name) for name, q in qs.items()]
     return vc.groupBy(*groups).agg(F.first("n").alias("n"), *aggs)
 
 

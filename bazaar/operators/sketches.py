@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.functions.labels import category_label, month_of
+from bazaar.functions.quantiles import lower_quantiles
 
 # Relative standard error of the distinct-count sketch (0.01 keeps a 5% bound
 # five standard errors away).
@@ -49,18 +50,34 @@ def approx_distinct_customers(sales: DataFrame) -> DataFrame:
     )
 
 
+# Labels with fewer sales than this get exact quantiles: the sketch may be off
+# by one rank, which exceeds a 1% rank bound only on small groups.
+EXACT_QUANTILES_BELOW = 1000
+
+
 def approx_item_price_quantiles(sales: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Per category label: exact count and approximate 25th, 50th and 75th percentile prices."""
-    g = sales.groupBy(category_label().alias("category")).agg(
+    """Per category label: exact count and approximate 25th, 50th and 75th percentile prices.
+
+    Large labels use Greenwald-Khanna summaries (rank error about n / accuracy
+    plus one); labels with few sales use exact lower quantiles, computed from
+    value counts of those labels only.
+    """
+    labelled = sales.select(category_label().alias("category"), "amount")
+    g = labelled.groupBy("category").agg(
         F.count(F.lit(1)).alias("sales"),
         F.percentile_approx("amount", [0.25, 0.5, 0.75], accuracy).alias("_q"),
     )
-    return g.select(
+    small = g.filter(F.col("sales") < EXACT_QUANTILES_BELOW).select("category")
+    exact = lower_quantiles(
+        labelled.join(small, "category", "left_semi"), ["category"], "amount", {"_p25": 0.25, "_p50": 0.5, "_p75": 0.75}, nearest=True
+    ).drop("n")
+    out = g.join(exact, "category", "left")
+    return out.select(
         "category",
         "sales",
-        F.col("_q")[0].cast("long").alias("p25"),
-        F.col("_q")[1].cast("long").alias("median"),
-        F.col("_q")[2].cast("long").alias("p75"),
+        F.coalesce("_p25", F.col("_q")[0]).cast("long").alias("p25"),
+        F.coalesce("_p50", F.col("_q")[1]).cast("long").alias("median"),
+        F.coalesce("_p75", F.col("_q")[2]).cast("long").alias("p75"),
     )
 
 
