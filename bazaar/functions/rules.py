@@ -121,10 +121,16 @@ def _labels(profession: str | None, category: str | None) -> Column:
     )
 
 
-def classify_sale(vendor: Column, item: Column, rules: Sequence[VendorRule] = SALE_RULES) -> Column:
-    """``struct(profession, category)`` for a sale, as one JVM-side CASE chain."""
-    v = casefold(F.coalesce(vendor, F.lit("")))
-    i = casefold(F.coalesce(item, F.lit("")))
+def classify_sale(
+    vendor: Column, item: Column, rules: Sequence[VendorRule] = SALE_RULES, folded: bool = False
+) -> Column:
+    """``struct(profession, category)`` for a sale, as one JVM-side CASE chain.
+
+    Pass ``folded=True`` with columns that are already case-folded and
+    non-NULL; folding once in an earlier projection keeps the CASE chain small.
+    """
+    v = vendor if folded else casefold(F.coalesce(vendor, F.lit("")))
+    i = item if folded else casefold(F.coalesce(item, F.lit("")))
     result = _labels(None, None)
     for rule in reversed(rules):
         inner = _labels(rule.profession, rule.category)
@@ -135,9 +141,9 @@ def classify_sale(vendor: Column, item: Column, rules: Sequence[VendorRule] = SA
     return result.cast(_LABELS)
 
 
-def classify_purchase(item: Column, rules: Sequence[ItemRule] = PURCHASE_RULES) -> Column:
+def classify_purchase(item: Column, rules: Sequence[ItemRule] = PURCHASE_RULES, folded: bool = False) -> Column:
     """Category of an auction purchase from its item text alone."""
-    i = casefold(F.coalesce(item, F.lit("")))
+    i = item if folded else casefold(F.coalesce(item, F.lit("")))
     result = F.lit(None).cast("string")
     for ir in reversed(rules):
         result = F.when(_any(i, ir.keywords), F.lit(ir.category)).otherwise(result)

@@ -59,20 +59,28 @@ def _prev_month_key(c: str = "month") -> Column:
 
 
 def category_month_trend(sales: DataFrame) -> DataFrame:
-    """Per category and month: sales, credits, the previous calendar month's values and the month share."""
+    """Per category and month: sales, credits, the previous calendar month's values and the month share.
+
+    One aggregate per (category, month); the previous month comes from a lag
+    within each category that counts only when the months are adjacent, and
+    the month total from a window over the same aggregate, so the facts are
+    scanned once.
+    """
     g = sales.groupBy(category_label().alias("category"), month_of().alias("month")).agg(
         F.count(F.lit(1)).alias("sales"), F.sum("amount").alias("credits")
     )
-    prev = g.select(
-        F.col("category").alias("_pc"),
-        F.col("month").alias("_pm"),
-        F.col("sales").alias("prev_sales"),
-        F.col("credits").alias("prev_credits"),
-    )
-    totals = g.groupBy("month").agg(F.sum("credits").alias("_month_credits"))
-    out = g.join(prev, (F.col("category") == F.col("_pc")) & (_prev_month_key() == F.col("_pm")), "left")
-    out = out.join(totals, "month")
+    w = Window.partitionBy("category").orderBy("month")
+    adjacent = F.lag("month").over(w) == _prev_month_key()
     zero = F.lit(0).cast("long")
+    out = g.select(
+        "category",
+        "month",
+        "sales",
+        "credits",
+        F.when(adjacent, F.lag("sales").over(w)).otherwise(zero).alias("prev_sales"),
+        F.when(adjacent, F.lag("credits").over(w)).otherwise(zero).alias("prev_credits"),
+        F.sum("credits").over(Window.partitionBy("month")).alias("_month_credits"),
+    )
     return out.select(
         "category",
         "month",

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions.rules import classify_purchase, classify_sale
-from bazaar.functions.text import WS, ustrip
+from bazaar.functions.text import WS, casefold, ustrip
 
 # Subjects that mark the two event kinds (case-sensitive substrings, sale first).
 SALE_SUBJECT = "Vendor Sale Complete"
@@ -226,6 +226,8 @@ def spread(df: DataFrame) -> DataFrame:
     would otherwise be parsed by a single task. With many input splits this
     does nothing.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
@@ -246,20 +248,22 @@ def parse_mail(files: DataFrame, tag: str, tz: str = "UTC") -> DataFrame:
     """
     ev = extract_fields(parse_mail_events(mail_lines(files), tz))
     item_clean = F.when(F.col("s_ok"), strip_item_suffix(F.col("s_item"), tag))
-    labels = classify_sale(F.col("s_vendor"), F.col("item_clean"))
     parsed = (
         ev.withColumn("item_clean", item_clean)
-        .withColumn("_labels", labels)
+        .withColumn("_vf", casefold(F.coalesce(F.col("s_vendor"), F.lit(""))))
+        .withColumn("_if", casefold(F.coalesce(F.col("item_clean"), F.lit(""))))
+        .withColumn("_pf", casefold(F.coalesce(F.col("p_item"), F.lit(""))))
+        .withColumn("_labels", classify_sale(F.col("_vf"), F.col("_if"), folded=True))
         .withColumn(
             "profession", F.when(F.col("s_ok"), F.col("_labels.profession"))
         )
         .withColumn(
             "category",
             F.when(F.col("s_ok"), F.col("_labels.category")).when(
-                F.col("p_ok"), classify_purchase(F.col("p_item"))
+                F.col("p_ok"), classify_purchase(F.col("_pf"), folded=True)
             ),
         )
-        .drop("_labels")
+        .drop("_labels", "_vf", "_if", "_pf")
     )
     return _fence(parsed)
 

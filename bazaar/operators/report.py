@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions.labels import category_label, month_of, profession_label
@@ -143,17 +143,23 @@ def _prev_month(month_col: str = "month"):
 def monthly_sales(sales: DataFrame, period: Period, as_of: dt.date) -> DataFrame:
     """Monthly sales and credits with the change against the previous calendar month.
 
-    The previous month is looked up by calendar (a join on ``month - 1``), not
-    by position, so a gap month yields zeros instead of the month before the gap.
+    The previous month counts only when it is the calendar month just before
+    (a gap month yields zeros). The comparison runs over the per-month
+    aggregate, one row per calendar month, so the facts are scanned once.
     """
     s = filter_period(sales, period, as_of)
     monthly = s.groupBy(month_of().alias("month")).agg(
         F.count(F.lit(1)).alias("sales"), F.sum("amount").alias("credits")
     )
-    prev = monthly.select(
-        F.col("month").alias("_pm"), F.col("sales").alias("prev_sales"), F.col("credits").alias("prev_credits")
+    w = Window.orderBy("month")
+    adjacent = F.lag("month").over(w) == _prev_month()
+    out = monthly.select(
+        "month",
+        "sales",
+        "credits",
+        F.when(adjacent, F.lag("sales").over(w)).otherwise(_zero()).alias("prev_sales"),
+        F.when(adjacent, F.lag("credits").over(w)).otherwise(_zero()).alias("prev_credits"),
     )
-    out = monthly.join(prev, _prev_month() == F.col("_pm"), "left")
     return out.select(
         "month",
         "sales",

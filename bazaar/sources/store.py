@@ -253,4 +253,7 @@ class LedgerStore:
             df.write.mode("errorifexists").partitionBy("month").parquet(store._path(name))
         store.replace("shop_customers", t.read_table(spark, table_dir, "shop_customers"))
         store.replace("mail_ingests", t.read_table(spark, table_dir, "mail_ingests"))
+        # Record every table's largest id once, so id allocation reads a tiny table.
+        for name in (*FACT_TABLES, "shop_customers", "mail_ingests"):
+            store._record_high_water(name, store._high_water(name))
         return store
