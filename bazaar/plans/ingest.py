@@ -139,13 +139,12 @@ def clean_csv_sales(spark: SparkSession, root: str) -> DataFrame:
     from bazaar.operators.csv_sales import clean_csv_sales as clean
 
     store = LedgerStore(spark, new_work_dir(spark, "csv"))
-    lines = t.csv_lines(spark, root)
-    out = store.stage(clean(lines), "csv-clean")
-    rejected = out.filter(F.col("reject_reason").isNotNull()).join(
-        lines.select("source_file", "line_no", "line"), ["source_file", "line_no"], "left"
-    ).select("source_file", "line_no", "reject_reason", "line", F.lit(store.run_id).alias("run_id"))
+    out = store.stage(clean(t.csv_lines(spark, root), keep_line=True), "csv-clean")
+    rejected = out.filter(F.col("reject_reason").isNotNull()).select(
+        "source_file", "line_no", "reject_reason", "line", F.lit(store.run_id).alias("run_id")
+    )
     store.append("csv_rejects", rejected)
-    return out
+    return out.drop("line")
 
 
 def export_report_csv(spark: SparkSession, root: str) -> DataFrame:
