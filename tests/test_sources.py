@@ -39,3 +39,35 @@ def test_csv_folder_round_trip(spark, tmp_path):
     assert out[3].profession is None
     assert out[4].reject_reason == "bad_date"
     assert out[5].reject_reason == "short_row"
+
+
+def test_mail_folder_stream_ingests_each_file_once(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from bazaar.sources.store import LedgerStore
+    from bazaar.streaming.mail_stream import ingest_stream_outcomes, read_mail_folder_stream, start_ingest_stream
+
+    # made-up mails: one sale, a copy of it at a second path, one purchase, one bad file
+    box = tmp_path / "box"
+    box.mkdir()
+    sale = (b"2001\nrelay\nVendor Sale Complete\nTIMESTAMP: 1700000000\n"
+            b"Vendor: Acme Weapons has sold Laser Carbine | Qorvin to Mira for 2500 credits.\nfooter\n")
+    (box / "a.mail").write_bytes(sale)
+    (box / "b.mail").write_bytes(sale)
+    (box / "c.mail").write_bytes(b'2002\nrelay\nVendor Item Purchased\nTIMESTAMP: 1700003600\n'
+                                 b'You have won the auction of "Rancor Blood" from "Field Supply" for 400 credits.\nfooter\n')
+    (box / "d.mail").write_bytes(b"2003\nrelay\n")
+    store = LedgerStore(spark, str(tmp_path / "store"))
+    for _ in range(2):  # the second run is a restart with nothing new
+        q = start_ingest_stream(spark, "", store, str(tmp_path / "ckpt"), "Qorvin",
+                                source=read_mail_folder_stream(spark, str(box)))
+        q.awaitTermination()
+    out = {r.file_path.rsplit("/", 1)[-1]: r for r in ingest_stream_outcomes(store).collect()}
+    assert out["a.mail"].outcome == "inserted" and out["a.mail"].item == "Laser Carbine"
+    assert out["a.mail"].category == "Carbine" and out["a.mail"].profession == "Weaponsmith"
+    assert out["b.mail"].outcome == "skipped"
+    assert out["c.mail"].outcome == "inserted" and out["c.mail"].category == "Blood"
+    assert out["d.mail"].outcome == "failed" and out["d.mail"].reject_reason == "too_few_lines"
+    assert store.read("shop_sales").count() == 1 and store.read("shop_purchases").count() == 1
+    assert store.read("shop_customers").filter(F.col("name") == "Mira").count() == 1
+    assert store.read("mail_ingests").count() == 2
