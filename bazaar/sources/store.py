@@ -71,6 +71,7 @@ class LedgerStore:
         self.root = root.rstrip("/")
         self.run_id = uuid.uuid4().hex[:12]
         self._stage_no = 0
+        self._marks: dict[str, int] = {}
 
     # -- file system -----------------------------------------------------
     def _path(self, *parts: str) -> str:
@@ -129,6 +130,8 @@ class LedgerStore:
 
     # -- ids ---------------------------------------------------------------
     def _high_water(self, name: str) -> int:
+        if name in self._marks:
+            return self._marks[name]
         path = self._path("_ids", name)
         recorded = None
         if self._exists(path):
@@ -141,6 +144,7 @@ class LedgerStore:
         self.spark.createDataFrame([(int(hwm), self.run_id)], "hwm long, run_id string").write.mode(
             "append"
         ).parquet(self._path("_ids", name))
+        self._marks[name] = max(int(hwm), self._marks.get(name, int(hwm)))
 
     def with_new_ids(self, df: DataFrame, name: str, column: str = "id") -> DataFrame:
         """Stage ``df`` with a fresh unique ``column`` above the table's high-water mark."""
@@ -250,6 +254,9 @@ class LedgerStore:
         for name in FACT_TABLES:
             df = t.read_table(spark, table_dir, name).withColumn("source_key", F.lit(None).cast("string"))
             df = df.select(*fact_columns(name)).withColumn("month", F.date_format("sale_date", "yyyy-MM"))
+            # Range-partition on (month, id): each task writes few month folders,
+            # and a busy month is still split over several tasks.
+            df = df.repartitionByRange("month", "id")
             df.write.mode("errorifexists").partitionBy("month").parquet(store._path(name))
         store.replace("shop_customers", t.read_table(spark, table_dir, "shop_customers"))
         store.replace("mail_ingests", t.read_table(spark, table_dir, "mail_ingests"))
