@@ -82,13 +82,24 @@ def decode_text(content: Column) -> Column:
     return F.regexp_replace(F.call_function("make_valid_utf8", content.cast("string")), "\uFFFD", "")
 
 
+# Whitespace other than LF, for stripping each line of LF-separated text.
+_WS_NOT_LF = r"[\s\x{1c}-\x{1f}&&[^\n]]"
+# Multi-line mode where only LF ends a line: strip every line's edges.
+_EDGES = r"(?dmU)^" + _WS_NOT_LF + r"+|" + _WS_NOT_LF + r"+$"
+
+
 def mail_lines(files: DataFrame) -> DataFrame:
     """Add ``lines`` (cleaned non-blank lines), ``n_lines`` and ``mail_id`` (first line or NULL).
 
-    Lines end at CR, LF or CRLF; each line loses surrounding Unicode whitespace.
+    Lines end at CR, LF or CRLF; each line loses surrounding Unicode whitespace
+    and blank lines are dropped. Done on the whole text with three regex
+    replacements and one split (no per-element lambdas), so the stage keeps
+    whole-stage code generation.
     """
-    raw = F.split(decode_text(F.col("content")), r"\r\n|\r|\n")
-    lines = F.filter(F.transform(raw, lambda x: ustrip(x)), lambda x: x != F.lit(""))
+    text = F.regexp_replace(decode_text(F.col("content")), r"\r\n|\r", "\n")
+    text = F.regexp_replace(text, _EDGES, "")
+    text = F.regexp_replace(F.regexp_replace(text, r"\n{2,}", "\n"), r"^\n|\n$", "")
+    lines = F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, "\n"))
     return (
         spread(files)
         .withColumn("lines", lines)
