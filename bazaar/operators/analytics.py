@@ -343,3 +343,29 @@ def customer_totals(customers: DataFrame, sales: DataFrame) -> DataFrame:
         F.coalesce("_s", F.lit(0)).cast("long").alias("total_spent"),
         F.coalesce("_n", F.lit(0)).cast("long").alias("total_purchases"),
     )
+
+
+def category_price_trend(sales: DataFrame) -> DataFrame:
+    """Monthly average sale price per category and its change against the previous calendar month.
+
+    ``avg_price`` is the month's mean amount rounded half away from zero to a
+    whole number; ``prev_avg_price``, ``price_change`` and ``change_pct`` are
+    NULL when the category sold nothing in the month just before.
+    """
+    g = sales.groupBy(category_label().alias("category"), month_of().alias("month")).agg(
+        F.count(F.lit(1)).alias("sales"), F.round(F.avg("amount"), 0).cast("double").alias("avg_price")
+    )
+    w = Window.partitionBy("category").orderBy("month")
+    prev = F.when(F.lag("month").over(w) == _prev_month_key(), F.lag("avg_price").over(w))
+    out = g.withColumn("prev_avg_price", prev)
+    return out.select(
+        "category",
+        "month",
+        "sales",
+        "avg_price",
+        "prev_avg_price",
+        (F.col("avg_price") - F.col("prev_avg_price")).alias("price_change"),
+        F.try_divide(F.lit(100.0) * (F.col("avg_price") - F.col("prev_avg_price")), F.col("prev_avg_price")).alias(
+            "change_pct"
+        ),
+    )

@@ -72,3 +72,7 @@ def approx_item_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_items(spark: SparkSession, root: str) -> DataFrame:
     return k.approx_top_items(t.sales(spark, root), 20)
+
+
+def category_price_trend(spark: SparkSession, root: str) -> DataFrame:
+    return a.category_price_trend(t.sales(spark, root))
