@@ -190,10 +190,11 @@ def apply_ingest(store: LedgerStore, plan: DataFrame, run_time: dt.datetime | No
             )
 
     keys = ins.select(F.col("file_path").alias("source_key"), _month("event_time").alias("month"))
-    sale_ids = store.read("shop_sales").join(keys, ["month", "source_key"], "left_semi").select(
+    months = store.months_in(keys)
+    sale_ids = store.read_months("shop_sales", months).join(keys, ["month", "source_key"], "left_semi").select(
         F.col("source_key").alias("file_path"), F.col("id").alias("sale_id"), F.lit(None).cast("long").alias("purchase_id")
     )
-    purchase_ids = store.read("shop_purchases").join(keys, ["month", "source_key"], "left_semi").select(
+    purchase_ids = store.read_months("shop_purchases", months).join(keys, ["month", "source_key"], "left_semi").select(
         F.col("source_key").alias("file_path"), F.lit(None).cast("long").alias("sale_id"), F.col("id").alias("purchase_id")
     )
     links = sale_ids.unionByName(purchase_ids)

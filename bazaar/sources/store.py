@@ -173,6 +173,15 @@ class LedgerStore:
             df.select(*cols).write.mode("append").parquet(self._path(name, f"v={versions[-1]}"))
 
     # -- fact tables -------------------------------------------------------
+    @staticmethod
+    def months_in(df: DataFrame, column: str = "month") -> list[str]:
+        """Distinct months of ``df`` on the driver: at most one value per calendar month."""
+        return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
+
+    def read_months(self, name: str, months: list[str]) -> DataFrame:
+        """A fact table restricted to ``months``, pruned to those partition folders."""
+        return self.read(name).filter(F.col("month").isin(months))
+
     def append_facts(self, name: str, rows: DataFrame) -> int:
         """Append facts whose ``source_key`` is not stored yet; returns the rows added.
 
@@ -181,7 +190,12 @@ class LedgerStore:
         """
         cols = fact_columns(name)
         new = rows.select(*cols).withColumn("month", F.date_format("sale_date", "yyyy-MM"))
-        existing = self.read(name).filter(F.col("source_key").isNotNull()).select("month", "source_key")
+        months = self.months_in(new)
+        if not months:
+            return 0
+        existing = (
+            self.read_months(name, months).filter(F.col("source_key").isNotNull()).select("month", "source_key")
+        )
         todo = self.stage(new.join(existing, ["month", "source_key"], "left_anti"), f"append-{name}")
         n = todo.count()
         if n:
@@ -219,8 +233,11 @@ class LedgerStore:
             touched = p if touched is None else touched.unionByName(p)
         if touched is None:
             return
-        touched = self.stage(touched.distinct(), f"months-{name}")
-        keep = stored.join(touched, "month", "left_semi")
+        months = self.months_in(touched)
+        if not months:
+            return
+        touched = self.spark.createDataFrame([(m,) for m in months], "month string")
+        keep = stored.filter(F.col("month").isin(months))
         if drop_ids is not None:
             keep = keep.join(drop_ids.select("id").distinct(), "id", "left_anti")
         if replace_keys is not None:
