@@ -69,3 +69,34 @@ def test_ingest_quality_report(spark, folder):
         want[key][1] += len(r["content"])
     got = q.ingest_quality_report(m.parse_mail(m.scan_mail_files(t.mail_files(spark, root)), "Qorvin"))
     assert {(r.month, r.outcome): [r.files, r.bytes] for r in got.collect()} == dict(want)
+
+
+def test_ledger_reconciliation(spark, folder):
+    from bazaar.operators.quality import ledger_reconciliation
+
+    root, rows = folder
+    files = {}
+    for r in rows:
+        ls = lines_of(r["content"])
+        files[r["file_path"]] = (r["file_mtime"], ls[0] if ls else None)
+    ledger = pq.read_table(t.table_path(root, "mail_ingests")).to_pylist()
+    sale_ids = {r["id"] for r in pq.read_table(t.table_path(root, "shop_sales")).to_pylist()}
+    purchase_ids = {r["id"] for r in pq.read_table(t.table_path(root, "shop_purchases")).to_pylist()}
+    want = collections.Counter({s: 0 for s in ("file_not_loaded", "loaded_file_gone", "loaded_and_present",
+                                               "fact_missing", "mtime_changed", "mail_id_changed")})
+    paths = {r["file_path"] for r in ledger}
+    want["file_not_loaded"] = sum(1 for p in files if p not in paths)
+    for r in ledger:
+        present = r["file_path"] in files
+        want["loaded_file_gone" if not present else "loaded_and_present"] += 1
+        if (r["sale_id"] is not None and r["sale_id"] not in sale_ids) or (
+            r["purchase_id"] is not None and r["purchase_id"] not in purchase_ids
+        ):
+            want["fact_missing"] += 1
+        if present:
+            mtime, mail_id = files[r["file_path"]]
+            want["mtime_changed"] += mtime != r["file_mtime"]
+            want["mail_id_changed"] += r["mail_id"] is not None and r["mail_id"] != mail_id
+    lines = m.mail_lines(m.scan_mail_files(t.mail_files(spark, root)))
+    got = ledger_reconciliation(t.ledger(spark, root), lines, t.sales(spark, root), t.purchases(spark, root))
+    assert {r.state: r.files for r in got.collect()} == dict(want)
