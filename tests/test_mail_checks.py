@@ -100,3 +100,27 @@ def test_ledger_reconciliation(spark, folder):
     lines = m.mail_lines(m.scan_mail_files(t.mail_files(spark, root)))
     got = ledger_reconciliation(t.ledger(spark, root), lines, t.sales(spark, root), t.purchases(spark, root))
     assert {r.state: r.files for r in got.collect()} == dict(want)
+
+
+def test_customer_name_variants_match_python_casefold(spark, folder):
+    import re
+
+    from bazaar.operators.analytics import customer_name_variants
+
+    root, _ = folder
+    customers = pq.read_table(t.table_path(root, "shop_customers")).to_pylist()
+    sales = pq.read_table(t.table_path(root, "shop_sales")).to_pylist()
+    per = collections.defaultdict(lambda: [0, 0])
+    for s in sales:
+        per[s["customer_id"]][0] += 1
+        per[s["customer_id"]][1] += s["amount"]
+    forms = collections.defaultdict(list)
+    for c in customers:
+        forms[re.sub(r"\s+", " ", c["name"].casefold().strip())].append(c)
+    want = {
+        k: (sorted(c["id"] for c in v), sorted(c["name"] for c in v),
+            sum(per[c["id"]][0] for c in v), sum(per[c["id"]][1] for c in v))
+        for k, v in forms.items() if len(v) >= 2
+    }
+    got = customer_name_variants(t.customers(spark, root), t.sales(spark, root)).collect()
+    assert {r.name_key: (list(r.ids), list(r.names), r.sales, r.credits) for r in got} == want
