@@ -1,9 +1,7 @@
 """Connected buyer circles: customers linked through rarely bought items.
 
-Customers and items form a bipartite graph; components are found by
-iterated minimum-label propagation (customer -> item -> customer) with
-pointer jumping, checkpointing each round to cut lineage. Edges are the
-distinct (customer, item) pairs, so no customer pairs are ever listed.
+Each rare item links its buyers to the smallest of them, one edge per buyer, so
+no customer pairs are ever listed; the circles are the components of that graph.
 """
 
 from __future__ import annotations
@@ -11,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.sources.workspace import ensure_checkpoint_dir
-
-MAX_ROUNDS = 100
+from bazaar.operators.components import connected_components
+from bazaar.sources.workspace import stage
 
 
 def customer_item_communities(sales: DataFrame, max_buyers: int = 50) -> DataFrame:
@@ -21,32 +18,19 @@ def customer_item_communities(sales: DataFrame, max_buyers: int = 50) -> DataFra
 
     ``component`` is the smallest customer id of the connected component.
     """
-    spark = sales.sparkSession
-    ensure_checkpoint_dir(spark)
-    pairs = sales.select("customer_id", "item").distinct()
-    rare = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("_buyers")).filter(F.col("_buyers") < max_buyers)
-    edges = pairs.join(rare.select("item"), "item", "left_semi").checkpoint()
-    labels = edges.select("customer_id").distinct().withColumn("label", F.col("customer_id")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        item_label = edges.join(labels, "customer_id").groupBy("item").agg(F.min("label").alias("label"))
-        pulled = edges.join(item_label, "item").groupBy("customer_id").agg(F.min("label").alias("pulled"))
-        step = labels.join(pulled, "customer_id", "left").select(
-            "customer_id", F.least("label", F.coalesce("pulled", "label")).alias("label")
-        )
-        # pointer jumping: adopt the label of one's label
-        jump = step.select(F.col("customer_id").alias("_l"), F.col("label").alias("_ll"))
-        step = step.join(jump, step["label"] == jump["_l"], "left").select(
-            "customer_id", F.least("label", F.coalesce("_ll", "label")).alias("label")
-        ).checkpoint()
-        changed = step.join(labels.withColumnRenamed("label", "_old"), "customer_id").filter(
-            F.col("label") != F.col("_old")
-        ).count()
-        labels = step
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("label propagation did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        "customer_id", F.col("label").alias("component"), F.col("size").cast("long").alias("size")
+    pairs = stage(sales.select("customer_id", "item").distinct(), "buyers")
+    rare = (
+        pairs.groupBy("item")
+        .agg(F.count(F.lit(1)).alias("_buyers"), F.min("customer_id").alias("_first"))
+        .filter(F.col("_buyers") < max_buyers)
+    )
+    links = pairs.join(rare.select("item", "_first"), "item").select(F.col("customer_id").alias("a"), F.col("_first").alias("b"))
+    found = connected_components(links)
+    labels = stage(
+        links.select(F.col("a").alias("customer_id")).distinct()
+        .join(found.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+        .select("customer_id", F.coalesce("component", "customer_id").alias("component")),
+        "circles",
     )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("customer_id", "component", "size")
