@@ -1,15 +1,43 @@
-"""The corpus operators applied to whole tables of a folder."""
+"""The corpus operators applied to whole tables of a folder.
+
+Each job takes ``(spark, table_dir)``. Tokenizer definitions are read from the
+folder that the environment variable ``TOKENIZER_DIR`` names.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import simhash_dedup
+from bazaar.llm import mixing, packing, sharding, simhash_dedup
 from bazaar.sources.tables import read_table
 
 
+def tokenizer_definition(name: str, folder: str | None = None) -> str:
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+        return f.read()
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest document id its near copies lead to."""
     found = simhash_dedup.near_duplicates(read_table(spark, root, "documents"))
     return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mix of the sources by weight takes."""
+    return mixing.mix(read_table(spark, root, "documents"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """The place of each document's pieces in training sequences of 2048 tokens."""
+    cut = packing.pieces(read_table(spark, root, "documents"), tokenizer_definition("byte_bpe_50k.json"))
+    return packing.pack(cut)
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's shard and slot among 40 shards of near equal bytes."""
+    found = sharding.shard_by_bytes(read_table(spark, root, "documents"), 40)
+    return found.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
