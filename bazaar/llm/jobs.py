@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import mixing, packing, sharding, simhash_dedup
+from bazaar.llm import embedding_dedup, mixing, packing, quality, sharding, simhash_dedup, toxicity
 from bazaar.sources.tables import read_table
 
 
@@ -26,6 +26,31 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def document_grades(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's expected grade (0 unusable, 1 toxic, 2 good) and whether it is likelier usable than not."""
+    docs = read_table(spark, root, "documents")
+    model = quality.learn_grades(docs, quality.overall_grade(read_table(spark, root, "labels")))
+    found = quality.grade(docs.select("doc_id", "text"), model)
+    usable = F.col("tail")[0]
+    return found.select("doc_id", "expected_grade", usable.alias("usable"), F.col("tail")[1].alias("good"), (usable >= 0.5).alias("kept"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's toxicity score; a fifth of the documents, by a checksum of their id, is kept out of learning."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    docs = read_table(spark, root, "documents")
+    labels = read_table(spark, root, "labels").filter(~held_out)
+    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    model = toxicity.learn_toxic(docs.filter(~held_out), labels.filter("toxic = 1"), prior)
+    found = toxicity.score(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """How many vectors each vector is nearly equal to, and the smallest id those links reach."""
+    return embedding_dedup.near_vectors(read_table(spark, root, "embeddings"))
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of the sources by weight takes."""
     return mixing.mix(read_table(spark, root, "documents"))

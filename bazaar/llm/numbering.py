@@ -1,10 +1,10 @@
-"""Gapless row numbers inside groups, however large one group is."""
+"""Work on groups however large one of them is: gapless row numbers, and pairs dealt out in blocks."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 10_000
@@ -35,3 +35,15 @@ def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], colu
         .withColumn(column, F.col("_place") + F.col("_before"))
         .drop("_bucket", "_place", "_before")
     )
+
+
+def block_pairs(rows: Column, size: int, name: str) -> tuple[Column, Column]:
+    """``block, parts``: how to compare all pairs of a group of ``rows`` in parts of at most two blocks.
+
+    A row belongs to one block of about ``size`` rows, by a hash of column
+    ``name``. It takes part wherever its block meets another or itself, so each
+    pair of rows of different blocks is together in one part.
+    """
+    blocks = F.ceil(rows / size).cast("int")
+    own = F.pmod(F.xxhash64(F.lit(1), name), blocks).cast("int")
+    return own, F.transform(F.sequence(F.lit(0), blocks - 1), lambda b: F.least(b, own) * blocks + F.greatest(b, own))

@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.llm.numbering import block_pairs
 from bazaar.operators.components import connected_components
 from bazaar.sources.workspace import stage
 
@@ -159,9 +160,7 @@ def near_links(named: DataFrame, limit: int = 4) -> DataFrame:
     ])
     rows = named.select(F.explode(keys).alias("k"), "fingerprint", "name").select("k.slot", "k.key", "fingerprint", "name")
     shared = rows.groupBy("slot", "key").count().filter(F.col("count") > 1)
-    blocks = F.ceil(F.col("count") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("fingerprint"), blocks).cast("int")
-    parts = F.transform(F.sequence(F.lit(0), blocks - 1), lambda b: F.least(b, own) * blocks + F.greatest(b, own))
+    _, parts = block_pairs(F.col("count"), BLOCK, "fingerprint")
     spread = (
         rows.join(shared, ["slot", "key"])
         .select("slot", "key", F.explode(parts).alias("part"), "fingerprint", "name")
