@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import embedding_dedup, mixing, packing, quality, sharding, simhash_dedup, toxicity
+from bazaar.llm import embedding_dedup, line_dedup, mixing, packing, quality, sharding, simhash_dedup, token_files as files, toxicity
 from bazaar.sources.tables import read_table
+from bazaar.sources.workspace import new_work_dir
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
@@ -51,6 +52,18 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     return embedding_dedup.near_vectors(read_table(spark, root, "embeddings"))
 
 
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents' token ids to compressed files, read them back and sum up each document."""
+    folder = new_work_dir(spark, "token-files")
+    files.write_tokens(read_table(spark, root, "documents"), tokenizer_definition("word_bpe_49k.json"), folder, end_id=2)
+    return files.read_summaries(spark, folder)
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's text without the lines that repeat earlier ones, and how many went."""
+    return line_dedup.drop_repeated_lines(read_table(spark, root, "documents")).select("doc_id", "text", "lines_dropped")
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of the sources by weight takes."""
     return mixing.mix(read_table(spark, root, "documents"))
