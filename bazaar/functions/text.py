@@ -19,8 +19,13 @@ def ustrip(c: Column | str) -> Column:
 
 
 def casefold(c: Column | str) -> Column:
-    """Full Unicode case folding (``ß`` -> ``ss``), like Python's ``str.casefold()``."""
-    return F.lower(F.upper(_col(c)))
+    """Full Unicode case folding (``ß`` -> ``ss``), like Python's ``str.casefold()``.
+
+    The empty text between the two steps keeps the optimizer from dropping the
+    first. Dotless i has no folding of its own, and a final sigma becomes a plain one.
+    """
+    upper = F.concat(F.upper(F.translate(_col(c), "ı", "\ue000")), F.lit(""))
+    return F.translate(F.lower(upper), "ς\ue000", "σı")
 
 
 def squash_spaces(c: Column | str) -> Column:

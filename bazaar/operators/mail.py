@@ -78,8 +78,10 @@ def read_mail_folder(spark, path: str) -> DataFrame:
 
 
 def decode_text(content: Column) -> Column:
-    """UTF-8 text with invalid byte sequences dropped."""
-    return F.regexp_replace(F.call_function("make_valid_utf8", content.cast("string")), "\uFFFD", "")
+    """UTF-8 text with invalid byte sequences dropped; a replacement character that was sent stays."""
+    text = F.replace(content.cast("string"), F.lit("\uFFFD"), F.lit("\uE000"))
+    valid = F.regexp_replace(F.call_function("make_valid_utf8", text), "\uFFFD", "")
+    return F.translate(valid, "\uE000", "\uFFFD")
 
 
 # Whitespace other than LF, for stripping each line of LF-separated text.

@@ -236,7 +236,6 @@ class LedgerStore:
         months = self.months_in(touched)
         if not months:
             return
-        touched = self.spark.createDataFrame([(m,) for m in months], "month string")
         keep = stored.filter(F.col("month").isin(months))
         if drop_ids is not None:
             keep = keep.join(drop_ids.select("id").distinct(), "id", "left_anti")
@@ -251,17 +250,13 @@ class LedgerStore:
             content = content.unionByName(add.select(*cols))
         content = content.withColumn("month", F.date_format("sale_date", "yyyy-MM"))
         staged = self.stage(content, f"rewrite-{name}")
-        emptied = touched.join(staged.select("month").distinct(), "month", "left_anti").count()
-        if emptied:
-            # A month became empty: dynamic overwrite cannot clear it, so the
-            # table is rewritten whole from staged data.
-            full = self.read(name).join(touched, "month", "left_anti").select(*cols, "month").unionByName(staged)
-            full = self.stage(full, f"full-{name}")
-            full.write.mode("overwrite").partitionBy("month").parquet(self._path(name))
-        else:
-            staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(
-                self._path(name)
-            )
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(
+            self._path(name)
+        )
+        # A dynamic overwrite leaves months without new rows as they were: those get an empty file.
+        filled = {r.month for r in staged.select("month").distinct().collect()}
+        for month in sorted(set(months) - filled):
+            staged.drop("month").limit(0).write.mode("overwrite").parquet(f"{self._path(name)}/month={month}")
 
     # -- setup -------------------------------------------------------------
     @classmethod

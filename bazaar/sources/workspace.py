@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CONF = "spark.checkpoint.dir"
 
@@ -48,3 +49,8 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(stored: DataFrame, row_bytes: int, limit: int = 32 << 20) -> DataFrame:
+    """A stored table marked for broadcast if its rows, ``row_bytes`` each, fit ``limit``; else as it is."""
+    return F.broadcast(stored) if stored.count() * row_bytes <= limit else stored
