@@ -61,6 +61,12 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _parts(texts: list[bytes], size: int = 256) -> Iterator[tuple[int, list[bytes]]]:
+    """The texts a few at a time, so that their features never fill the memory together."""
+    for at in range(0, len(texts), size):
+        yield at, texts[at : at + size]
+
+
 def fit_toxic(
     toxic: list[bytes], unlabelled: list[bytes], prior: float, most: int = 1_500, least: float = 1.8, steps: int = 200, rate: float = 0.1, decay: float = 0.03
 ) -> ToxicModel:
@@ -72,8 +78,7 @@ def fit_toxic(
     prior = min(max(prior, 1e-3), 0.999)
     if not toxic or not unlabelled:
         return ToxicModel(float(np.log(prior / (1 - prior))), np.zeros(0, np.int64), np.zeros(0))
-    p, u = presence(toxic), presence(unlabelled)
-    in_toxic, in_all = (np.bincount(x[1], minlength=1 << BITS) for x in (p, u))
+    in_toxic, in_all = (sum(np.bincount(presence(part)[1], minlength=1 << BITS) for _, part in _parts(x)) for x in (toxic, unlabelled))
     # texts beyond what three times the general share would give, in standard deviations
     expected = 3 * len(toxic) * (in_all + 0.5) / (len(unlabelled) + 1)
     excess = (in_toxic - expected) / np.sqrt(expected + 1)
@@ -82,13 +87,14 @@ def fit_toxic(
     column = np.full(1 << BITS, -1)
     column[chosen] = np.arange(len(chosen))
 
-    def matrix(found, n):
-        x = np.zeros((n, len(chosen)), np.float32)
-        hit = column[found[1]] >= 0
-        x[found[0][hit], column[found[1][hit]]] = 1
+    def matrix(texts):
+        x = np.zeros((len(texts), len(chosen)), np.float32)
+        for at, part in _parts(texts):
+            text, feature = presence(part, column >= 0)
+            x[at + text, column[feature]] = 1
         return x
 
-    xp, xu = matrix(p, len(toxic)), matrix(u, len(unlabelled))
+    xp, xu = matrix(toxic), matrix(unlabelled)
     w, bias = np.zeros(len(chosen), np.float32), 0.0
     moment, square = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
     for step in range(1, steps + 1):
