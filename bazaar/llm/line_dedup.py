@@ -4,8 +4,9 @@ Exact repeats are found by hash. For the others a line is split into one segment
 more than the edits allowed, so a line within that distance holds one segment
 unchanged, shifted by no more than the edits before and after it leave room for.
 Segments and the substrings that may match them, for each length in reach, are
-joined by hash; pairs are verified by a banded bit-parallel edit distance. All of
-it is built-in functions.
+joined by hash. Pairs whose neighbouring characters differ too much are left out,
+the others verified by a banded bit-parallel edit distance. All of it is built-in
+functions.
 """
 
 from __future__ import annotations
@@ -90,20 +91,50 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.filter(F.trim("line") != "").select("*", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"))
 
 
-def near_lines(distinct: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
-    """``a, b``: hashes of distinct lines within ``edits`` of each other, each pair once or twice."""
-    keys = distinct.filter("size(keys) > 0").select("h1", F.posexplode("keys").alias("role", "key"))
-    segments = keys.filter(F.col("role") <= edits).select("key", F.col("h1").alias("a"))
-    found = segments.join(keys.select("key", F.col("h1").alias("b")), "key").filter("a != b").select("a", "b").distinct()
-    found = stage(found, "candidates")
-    named = stage(found.select(F.explode(F.array("a", "b")).alias("h1")).distinct(), "named")
-    texts = _lines(docs).join(broadcast_if_small(named, 8), "h1").groupBy("h1").agg(F.min("line").alias("line"))
-    texts = stage(texts, "lines")
-    first, second = (texts.select(F.col("h1").alias(x), F.col("line").alias(f"line_{x}")) for x in "ab")
-    pairs = stage(found.join(first, "a").join(second, "b"), "pairs")
-    # measured in a step of its own: as a filter, the optimizer would copy the long expression
-    measured = stage(pairs.select("a", "b", edit_distance(F.col("line_a"), F.col("line_b"), edits).alias("distance")), "distances")
-    return measured.filter(F.col("distance") <= edits).select("a", "b")
+def _pair_signs(line: Column) -> Column:
+    """64 bits, each the parity of the pairs of neighbouring characters that hash to it; an edit changes at most four."""
+    chars = F.split(line, "")
+    pairs = F.zip_with(chars, F.slice(chars, 2, F.length(line)), lambda a, b: F.hash(a, b).bitwiseAND(63))
+    return F.aggregate(pairs, F.lit(0).cast("long"), lambda s, at: s.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), at)))
+
+
+def near_earlier_lines(distinct: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
+    """``h1``: hashes of the distinct lines within ``edits`` of a line that comes first before them.
+
+    Lines that share a segment are first measured against the earliest of them
+    only, which settles crowds of near copies with one pair a line. What that
+    leaves meets all earlier lines that share a segment.
+    """
+    keys = distinct.filter("size(keys) > 0").select("h1", "first", F.posexplode("keys").alias("role", "key"))
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("role").alias("role")).filter((F.col("n") > 1) & (F.col("role") <= edits))
+    shared = stage(shared.select("key"), "shared-segments")
+    found = stage(keys.join(broadcast_if_small(shared, 16), "key"), "sharing-lines")
+    named = stage(found.select("h1").distinct(), "named")
+    texts = _lines(docs).join(broadcast_if_small(named, 16), "h1").groupBy("h1").agg(F.min("line").alias("line"))
+    texts = stage(texts.withColumn("signs", _pair_signs(F.col("line"))), "lines")
+    members = stage(found.join(texts.select("h1", "signs"), "h1"), "members")
+
+    def near(pairs: DataFrame) -> DataFrame:
+        first, second = (texts.select(F.col("h1").alias(x), F.col("line").alias(f"line_{x}")) for x in "ab")
+        pairs = stage(pairs.distinct().join(first, "a").join(second, "b"), "pairs")
+        # measured in a step of its own: as a filter, the optimizer would copy the long expression
+        measured = pairs.select("a", edit_distance(F.col("line_a"), F.col("line_b"), edits).alias("distance"))
+        return stage(measured, "distances").filter(F.col("distance") <= edits).select(F.col("a").alias("h1")).distinct()
+
+    def alike(a: str, b: str) -> Column:
+        return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= 4 * edits
+
+    earliest = members.groupBy("key").agg(F.min(F.struct("first", "h1", "signs")).alias("e"))
+    settled = near(
+        members.join(earliest, "key").filter((F.col("h1") != F.col("e.h1")) & alike("signs", "e.signs"))
+        .select(F.col("h1").alias("a"), F.col("e.h1").alias("b"))
+    )
+    later, earlier = members.join(settled, "h1", "left_anti").alias("x"), members.alias("y")
+    meet = (
+        (F.col("x.key") == F.col("y.key")) & (F.col("y.first") < F.col("x.first"))
+        & (F.least("x.role", "y.role") <= edits) & alike("x.signs", "y.signs")
+    )
+    return settled.union(near(later.join(earlier, meet).select(F.col("x.h1").alias("a"), F.col("y.h1").alias("b"))))
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
@@ -121,14 +152,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
         .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times"), F.first("keys").alias("keys")),
         "distinct-lines",
     )
-    links = near_lines(distinct, docs, edits)
-    firsts = distinct.select("h1", "first")
-    earlier = (
-        links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        .join(firsts.select(F.col("h1").alias("a"), F.col("first").alias("first_a")), "a")
-        .join(firsts.select(F.col("h1").alias("b"), F.col("first").alias("first_b")), "b")
-        .filter("first_b < first_a").select(F.col("a").alias("h1")).distinct().withColumn("near", F.lit(True))
-    )
+    earlier = near_earlier_lines(distinct, docs, edits).withColumn("near", F.lit(True))
     repeats = stage(
         distinct.join(earlier, "h1", "left").filter("times > 1 or near")
         .select("h1", "h2", "first", F.coalesce("near", F.lit(False)).alias("near")),
