@@ -20,9 +20,12 @@ from bazaar.sources.workspace import broadcast_if_small, stage
 LEAST_CHARS = 20
 
 
-def segment_keys(line: Column, edits: int) -> Column:
-    """Hashes of the line's own segments, ``edits + 1`` of them, then of further substrings to look up."""
-    n, parts = F.length(line), edits + 1
+def segment_keys(chars: Column, n: Column, edits: int) -> Column:
+    """Hashes of a line's own segments, ``edits + 1`` of them, then of further substrings to look up.
+
+    ``chars`` holds the line's ``n`` characters in four bytes each, so that substrings are cut without counting.
+    """
+    parts = edits + 1
     own, probes = [], []
     for shorter in range(edits + 1):
         length = n - shorter
@@ -33,7 +36,7 @@ def segment_keys(line: Column, edits: int) -> Column:
             # edits before the segment, and after it, that leave one of the others unchanged first
             low, high = max(-i, shorter - (edits - i)), min(i, shorter + edits - i)
             for shift in range(low, high + 1):
-                key = F.xxhash64(length, F.lit(i), F.substring(line, start + (1 + shift), size))
+                key = F.xxhash64(length, F.lit(i), F.substring(chars, (start + shift) * 4 + 1, size * 4))
                 (own if shorter == shift == 0 else probes).append(key)
     return F.array(*own, *probes)
 
@@ -145,10 +148,11 @@ def repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
     within ``edits`` edits of it. Blank lines repeat nothing.
     """
     lines = _lines(docs)
-    keys = F.when(F.length("line") >= LEAST_CHARS, segment_keys(F.col("line"), edits)).otherwise(F.array().cast("array<bigint>"))
+    keys = F.when(F.col("n") >= LEAST_CHARS, segment_keys(F.col("chars"), F.col("n"), edits)).otherwise(F.array().cast("array<bigint>"))
     place = F.struct("doc_id", "doc", "at")
     distinct = stage(
-        lines.select("h1", "h2", place.alias("place"), keys.alias("keys")).groupBy("h1", "h2")
+        lines.withColumns({"n": F.length("line"), "chars": F.encode("line", "UTF-32")})
+        .select("h1", "h2", place.alias("place"), keys.alias("keys")).groupBy("h1", "h2")
         .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times"), F.first("keys").alias("keys")),
         "distinct-lines",
     )
@@ -172,7 +176,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
     docs = docs.drop("lines_dropped")
     gone = stage(repeated_lines(docs, edits), "repeated").withColumnRenamed("doc_id", "_id")
     lines = F.split("text", "\n")
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "repeated"), lambda i: F.get(lines, i))
+    kept = _let(lines, lambda own: F.transform(F.array_except(F.sequence(F.lit(0), F.size(own) - 1), "repeated"), lambda i: F.get(own, i)))
     same = F.xxhash64("text") == F.col("doc")
     return (
         docs.join(broadcast_if_small(gone, 64), same & docs["doc_id"].eqNullSafe(F.col("_id")), "left")
