@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 
 def value_counts(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """``groups..., value, cnt, cum, n``: running counts over each group's sorted distinct values."""
-    counted = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("cnt"))
+    return running_counts(df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("cnt")), groups, value)
+
+
+def running_counts(counted: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """``counted`` (``groups..., value, cnt``) with the running count ``cum`` and the group's total ``n``."""
     w = Window.partitionBy(*groups).orderBy(value)
     return counted.withColumn(
         "cum", F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -47,9 +51,8 @@ def lower_quantiles(
     return vc.groupBy(*groups).agg(F.first("n").alias("n"), *aggs)
 
 
-def medians(df: DataFrame, groups: Sequence[str], value: str, name: str = "median") -> DataFrame:
-    """Per group, the median (mean of the two middle values for an even count) and ``n``."""
-    vc = value_counts(df, groups, value)
+def median_of_counts(vc: DataFrame, groups: Sequence[str], value: str, name: str = "median") -> DataFrame:
+    """Per group of running value counts, the median (mean of the two middle values for an even count) and ``n``."""
     lo = F.floor((F.col("n") + 1) / 2)
     hi = F.floor(F.col("n") / 2) + 1
     return vc.groupBy(*groups).agg(

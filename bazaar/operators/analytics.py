@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.labels import category_label, month_of, profession_label, year_of
 from bazaar.functions.period import date_literal, ntz_literal
-from bazaar.functions.quantiles import lower_quantiles, medians
+from bazaar.functions.quantiles import lower_quantiles, median_of_counts, running_counts, value_counts
 from bazaar.functions.ranking import global_rank
 from bazaar.functions.text import WS, casefold, ustrip
 
@@ -300,13 +300,15 @@ def item_price_stats(sales: DataFrame) -> DataFrame:
 def price_outliers(sales: DataFrame, min_sales: int = 5, threshold: float = 5.0) -> DataFrame:
     """Sales whose price is more than ``threshold`` median absolute deviations from the item median."""
     s = sales.filter(F.col("item") != "").select("id", "item", "amount")
-    med = medians(s, ["item"], "amount", "median_amount").filter(F.col("n") >= min_sales).drop("n")
-    dev = s.join(med, "item").withColumn("_dev", F.abs(F.col("amount") - F.col("median_amount")))
-    mad = medians(dev.select("item", "_dev"), ["item"], "_dev", "mad").drop("n").filter(F.col("mad") > 0)
-    flagged = dev.join(mad, "item").filter(F.col("_dev") > F.lit(threshold) * F.col("mad"))
-    return flagged.select(
-        "id", "item", "amount", "median_amount", "mad", (F.col("_dev") / F.col("mad")).alias("score")
-    )
+    prices = value_counts(s, ["item"], "amount")
+    med = median_of_counts(prices, ["item"], "amount", "median_amount").filter(F.col("n") >= min_sales).drop("n")
+    dev = prices.join(med, "item").withColumn("_dev", F.abs(F.col("amount") - F.col("median_amount")))
+    counted = running_counts(dev.groupBy("item", "median_amount", "_dev").agg(F.sum("cnt").alias("cnt")), ["item", "median_amount"], "_dev")
+    usual = median_of_counts(counted, ["item", "median_amount"], "_dev", "mad").drop("n").filter(F.col("mad") > 0)
+    # the sales themselves meet one row per item, once
+    score = F.abs(F.col("amount") - F.col("median_amount")) / F.col("mad")
+    far = F.abs(F.col("amount") - F.col("median_amount")) > F.lit(threshold) * F.col("mad")
+    return s.join(usual, "item").filter(far).select("id", "item", "amount", "median_amount", "mad", score.alias("score"))
 
 
 def name_form(c: str = "name") -> Column:

@@ -1,8 +1,7 @@
 """Market-basket analysis: items bought together by one customer on one day.
 
-Frequent sets come from Spark ML's distributed FP-growth, which prunes
-infrequent items before building conditional trees, so no job ever lists all
-item pairs of a basket.
+Pairs are counted directly among the items common enough to form one. Sets of
+any size come from Spark ML's distributed FP-growth.
 """
 
 from __future__ import annotations
@@ -13,6 +12,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.sources.workspace import stage
+
 
 def baskets(sales: DataFrame) -> DataFrame:
     """``customer_id, day, items``: the distinct non-empty item texts of one customer on one date."""
@@ -36,13 +37,20 @@ def _fp_growth(b: DataFrame, min_count: int) -> DataFrame:
 
 
 def basket_pairs(sales: DataFrame, min_baskets: int = 20) -> DataFrame:
-    """Item pairs found together in at least ``min_baskets`` baskets, with support, confidence and lift."""
-    b = baskets(sales).select("items")
+    """Item pairs found together in at least ``min_baskets`` baskets, with support, confidence and lift.
+
+    Items in fewer baskets are in no such pair and leave the baskets first. A
+    basket's pairs are counted where they are made, before the shuffle.
+    """
+    b = stage(baskets(sales).select(F.monotonically_increasing_id().alias("basket"), "items"), "baskets")
     n = b.count()
-    sets = _fp_growth(b, min_baskets).filter(F.col("freq") >= min_baskets)
-    singles = sets.filter(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.col("freq").alias("n_item"))
-    pairs = sets.filter(F.size("items") == 2).select(
-        F.array_min("items").alias("item_a"), F.array_max("items").alias("item_b"), F.col("freq").alias("baskets")
+    held = b.select("basket", F.explode("items").alias("item"))
+    singles = stage(held.groupBy("item").agg(F.count(F.lit(1)).alias("n_item")).filter(F.col("n_item") >= min_baskets), "items")
+    common = held.join(singles.select("item"), "item").groupBy("basket").agg(F.array_sort(F.collect_list("item")).alias("items"))
+    firsts = common.select("items", F.posexplode("items").alias("at", "item_a"))
+    pairs = (
+        firsts.select("item_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("item_b"))
+        .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets")).filter(F.col("baskets") >= min_baskets)
     )
     a = singles.select(F.col("item").alias("item_a"), F.col("n_item").alias("n_a"))
     bb = singles.select(F.col("item").alias("item_b"), F.col("n_item").alias("n_b"))

@@ -4,18 +4,13 @@
   count for groups whose estimate is small, where a sketch's error is largest
   relative to the count;
 * price quantiles: Greenwald-Khanna summaries (``percentile_approx``);
-* heavy hitters: Misra-Gries summaries built per partition in Arrow batches and
-  merged, with a count upper bound of true count + N/k.
+* heavy hitters: frequent-items summaries (``approx_top_k``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bazaar.functions.labels import category_label, month_of
 from bazaar.functions.quantiles import lower_quantiles
@@ -81,73 +76,15 @@ def approx_item_price_quantiles(sales: DataFrame, accuracy: int = QUANTILE_ACCUR
     )
 
 
-_SUMMARY = T.StructType(
-    [
-        T.StructField("item", T.StringType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("decrement", T.LongType()),
-        T.StructField("rows", T.LongType()),
-    ]
-)
-
-
-def _misra_gries(counts: pd.Series, k: int) -> tuple[pd.Series, int]:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest count from all, drop non-positive."""
-    if len(counts) <= k:
-        return counts, 0
-    cut = int(counts.nlargest(k + 1).iloc[-1])
-    kept = counts - cut
-    return kept[kept > 0], cut
-
-
-def _partition_summaries(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        decrement = 0
-        rows = 0
-        for b in batches:
-            rows += len(b)
-            counts = counts.add(b["item"].value_counts(dropna=False), fill_value=0).astype("int64")
-            counts, cut = _misra_gries(counts, k)
-            decrement += cut
-        out = pd.DataFrame({"item": counts.index.astype(object), "count": counts.values.astype("int64")})
-        out["decrement"] = decrement
-        out["rows"] = rows
-        # one marker row carries the partition's totals even when no counter survives
-        marker = pd.DataFrame({"item": [None], "count": [0], "decrement": [decrement], "rows": [rows]})
-        out["decrement"] = 0
-        out["rows"] = 0
-        yield pd.concat([out, marker], ignore_index=True)
-
-    return run
+# Items that a heavy-hitter summary keeps; its counts are too high by a few times N / ITEMS_TRACKED at most.
+ITEMS_TRACKED = 10_000
 
 
 def approx_top_items(sales: DataFrame, k: int = 20) -> DataFrame:
-    """Heavy-hitter items by sale count from mergeable Misra-Gries summaries.
+    """The ``k`` items sold most, ties by item, with counts that are never too low.
 
-    Each partition keeps at most ``k`` counters over its Arrow batches; the
-    summaries (at most ``k`` rows per partition) are merged by adding counters
-    and cutting back to ``k`` again. ``est_sold`` = counter + total decrement,
-    so ``true <= est_sold <= true + N/(k+1)``, and every item with more than
-    ``N/k`` sales keeps a counter.
+    One pass over the sales: each partition's frequent-items summary has a fixed size, and summaries merge.
     """
-    items = sales.select(F.col("item").cast("string").alias("item"))
-    parts = items.mapInPandas(_partition_summaries(k), _SUMMARY)
-    merged = parts.groupBy("item").agg(
-        F.sum("count").alias("count"), F.sum("decrement").alias("decrement"), F.sum("rows").alias("rows")
-    )
-    # The global merge sees at most (partitions x k) counters plus one marker row.
-    totals = merged.filter(F.col("item").isNull()).select(F.col("decrement").alias("_dec"))
-    counters = merged.filter(F.col("item").isNotNull() & (F.col("count") > 0)).select("item", "count")
-    ranked = counters.withColumn("_pos", F.row_number().over(Window.orderBy(F.desc("count"), F.asc("item"))))
-    # The (k+1)-th largest merged counter is the final cut: counters above it survive.
-    cut = ranked.filter(F.col("_pos") == k + 1).select(F.col("count").alias("_cut"))
-    kept = (
-        ranked.filter(F.col("_pos") <= k)
-        .crossJoin(F.broadcast(totals))
-        .join(F.broadcast(cut), how="left")  # at most one row each
-        .filter(F.col("count") > F.coalesce("_cut", F.lit(0).cast("long")))
-    )
-    # counter - cut + (partition decrements + cut) = counter + partition decrements
-    est = F.col("count") + F.col("_dec")
-    return kept.select("item", est.cast("long").alias("est_sold")).orderBy(F.desc("est_sold"), F.asc("item"))
+    found = sales.filter(F.col("item").isNotNull()).agg(F.expr(f"approx_top_k(item, {ITEMS_TRACKED}, {ITEMS_TRACKED})").alias("top"))
+    items = found.select(F.explode("top").alias("t")).select("t.item", F.col("t.count").alias("est_sold"))
+    return items.orderBy(F.desc("est_sold"), F.asc("item")).limit(k)

@@ -4,6 +4,7 @@ import collections
 import datetime as dt
 import math
 import os
+import statistics
 
 import pyarrow.parquet as pq
 import pytest
@@ -79,6 +80,43 @@ def test_frequent_itemsets_brute_force(spark):
     assert math.isclose(pairs[0].support, 0.75) and math.isclose(pairs[0].lift, 0.75 / (0.75 * 0.75))
 
 
+def test_pairs_of_a_customer_who_buys_most_items_daily(spark):
+    # made-up sales: one customer buys 200 items a day for 60 days, and a rare one once
+    days = spark.range(60).select(F.expr("timestamp_ntz'2024-01-01 09:00:00' + make_dt_interval(cast(id as int))").alias("sale_date"))
+    sales = days.select(F.lit(1).alias("customer_id"), "sale_date", F.explode(F.sequence(F.lit(100), F.lit(299)).cast("array<string>")).alias("item"))
+    rare = spark.sql("select 1 as customer_id, timestamp_ntz'2024-01-01 09:00:00' as sale_date, 'rare' as item")
+    found = baskets.basket_pairs(sales.unionByName(rare), min_baskets=20)
+    totals = found.agg(F.count("*"), F.min("baskets"), F.max("baskets"), F.min("lift"), F.sum((F.col("item_a") < F.col("item_b")).cast("int"))).first()
+    assert tuple(totals) == (200 * 199 // 2, 60, 60, 1.0, 200 * 199 // 2)
+
+
+def test_price_outliers_match_plain_medians(spark, sales_rows):
+    root, rows = sales_rows
+    prices = collections.defaultdict(list)
+    for r in rows:
+        if r["item"]:
+            prices[r["item"]].append(r["amount"])
+    usual = {}
+    for item, amounts in prices.items():
+        middle = statistics.median(amounts)
+        spread = statistics.median(abs(a - middle) for a in amounts)
+        if len(amounts) >= 5 and spread > 0:
+            usual[item] = (middle, spread)
+    expected = sorted(
+        (r["id"], r["item"], r["amount"], *map(float, usual[r["item"]]))
+        for r in rows if r["item"] in usual and abs(r["amount"] - usual[r["item"]][0]) > 5 * usual[r["item"]][1]
+    )
+    got = analytics.price_outliers(t.sales(spark, root)).collect()
+    assert sorted((r.id, r.item, r.amount, r.median_amount, r.mad) for r in got) == expected
+    assert all(math.isclose(r.score, abs(r.amount - r.median_amount) / r.mad) for r in got)
+
+
+def test_top_items_with_ties_at_the_cut(spark):
+    df = spark.createDataFrame([(x,) for x in "ccbbaad"], "item string")
+    assert [tuple(r) for r in sketches.approx_top_items(df, 2).collect()] == [("a", 2), ("b", 2)]
+    assert sketches.approx_top_items(df.limit(0), 2).collect() == []
+
+
 def test_communities_match_union_find(spark, sales_rows):
     root, rows = sales_rows
     buyers = collections.defaultdict(set)
