@@ -1,11 +1,14 @@
 """Remove lines that repeat earlier ones, exactly or but for a few edits.
 
-Exact repeats are found by hash. For the others a line is split into one segment
-more than the edits allowed, so a line within that distance holds one segment
-unchanged, shifted by no more than the edits before and after it leave room for.
-Segments and the substrings that may match them, for each length in reach, are
-joined by hash. Pairs whose neighbouring characters differ too much are left out,
-the others verified by a banded bit-parallel edit distance. All of it is built-in
+Exact repeats are found by hash. How many edits make a near copy grows with a
+line's length. A short line is split into one segment more than the edits allowed,
+so a line within that distance holds one segment unchanged, shifted by no more
+than the edits before and after it leave room for. Segments and the substrings
+that may match them, for each length in reach, are joined by hash. Longer lines
+are allowed one edit less than they hold runs of ``RUN`` characters, so near
+copies share a whole run, and with it a piece whose place depends only on the
+characters of the run; those pieces are joined by hash. Pairs whose letters differ
+too much are left out, the others verified by edit distance. All of it is built-in
 functions.
 """
 
@@ -18,6 +21,18 @@ from bazaar.sources.workspace import broadcast_if_small, stage
 
 #: Shorter lines are only compared exactly: a few edits make other lines of them.
 LEAST_CHARS = 20
+#: Edits allowed in lines too short for more.
+LEAST_EDITS = 2
+#: Characters in a row that near copies with more edits than that have in common.
+RUN = 18
+#: Pieces of 12 characters at word starts and before 6 characters without a space: each run of 18 holds one.
+_PIECES = r"(?s)(?:(?<![^ ])|(?=[^ ]{6}))(?=(.{12}))"
+_LETTERS = " etaoinshrdlucmp"
+
+
+def allowed_edits(n: Column) -> Column:
+    """How many edits make a near copy of a line of ``n`` characters, about one in 20; of two lines the shorter counts."""
+    return F.greatest(F.lit(LEAST_EDITS), F.floor(n / RUN).cast("int") - 1)
 
 
 def segment_keys(chars: Column, n: Column, edits: int) -> Column:
@@ -45,47 +60,11 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def edit_distance(a: Column, b: Column, edits: int) -> Column:
-    """The edit distance of two texts if it is at most ``edits``, else some larger number.
-
-    Only cells within ``edits`` of the diagonal are followed, one bit each, by
-    whole-word operations per character (Myers, Hyyrö). Texts are longer than ``edits``.
-    """
-    top, mask = 2 * edits, (1 << (2 * edits + 1)) - 1
-    whole = lambda x: F.lit(x).cast("long")
-    bit = lambda x, at: F.call_function("shiftright", x, at).bitwiseAND(whole(1)).cast("int")
-    off = lambda x: x.bitwiseXOR(whole(mask))
-
-    def distance(row: Column) -> Column:
-        first, second = row["a"], row["b"]
-        turn = F.size(first) - edits
-
-        def step(s: Column, i: Column) -> Column:
-            vp, vn = s["vp"], s["vn"]
-            same = _let(
-                F.get(second, i),
-                lambda c: sum((F.when(F.get(first, i - edits + k) == c, whole(1 << k)).otherwise(whole(0)) for k in range(1, top + 1)),
-                              F.when(F.get(first, i - edits) == c, whole(1)).otherwise(whole(0))),
-            )
-            diagonal = _let(same, lambda x: (x.bitwiseAND(vp) + vp).bitwiseXOR(vp).bitwiseOR(x).bitwiseOR(vn).bitwiseAND(whole(mask)))
-
-            def following(d: Column) -> Column:
-                up, down = vn.bitwiseOR(off(d.bitwiseOR(vp))), d.bitwiseAND(vp)
-                half = F.shiftright(d, 1)
-                side = F.lit(top - 1) - (i - turn)
-                return F.struct(
-                    down.bitwiseOR(off(half.bitwiseOR(up))).alias("vp"),
-                    half.bitwiseAND(up).alias("vn"),
-                    (s["d"] + F.when(i < turn, 1 - bit(d, F.lit(top))).otherwise(bit(up, side) - bit(down, side))).alias("d"),
-                )
-
-            return _let(diagonal, following)
-
-        start = F.struct(whole(mask - ((1 << edits) - 1)).alias("vp"), whole(0).alias("vn"), F.lit(edits).alias("d"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(second) - 1), start, step, lambda s: s["d"])
-
-    chars = F.struct(F.split(a, "").alias("a"), F.split(b, "").alias("b"))
-    return F.when(F.abs(F.length(a) - F.length(b)) > edits, F.lit(edits + 1)).otherwise(_let(chars, distance))
+def edit_distance(a: Column, b: Column, edits: Column | int) -> Column:
+    """The edit distance of two texts if it is at most ``edits``, else some larger number."""
+    edits = F.lit(edits) if isinstance(edits, int) else edits
+    found = F.call_function("levenshtein", a, b, edits)
+    return F.when(found < 0, edits + 1).otherwise(found)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -94,69 +73,93 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.filter(F.trim("line") != "").select("*", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"))
 
 
-def _pair_signs(line: Column) -> Column:
-    """64 bits, each the parity of the pairs of neighbouring characters that hash to it; an edit changes at most four."""
-    chars = F.split(line, "")
-    pairs = F.zip_with(chars, F.slice(chars, 2, F.length(line)), lambda a, b: F.hash(a, b).bitwiseAND(63))
-    return F.aggregate(pairs, F.lit(0).cast("long"), lambda s, at: s.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), at)))
+def _letter_counts(line: Column) -> Column:
+    """How often each of ``_LETTERS`` occurs, up to 255, in one byte each of two longs."""
+    def packed(letters: str) -> Column:
+        counts = [F.least(F.length(line) - F.length(F.replace(line, F.lit(x), F.lit(""))), F.lit(255)).cast("long") for x in letters]
+        return sum((F.shiftleft(c, 8 * i) for i, c in enumerate(counts[1:], 1)), counts[0])
+
+    return F.struct(packed(_LETTERS[:8]).alias("x"), packed(_LETTERS[8:]).alias("y"))
+
 
+def _alike(a: str, b: str, edits: Column) -> Column:
+    """Whether lengths and letters leave room for that few edits: each changes two counts by one at most."""
+    byte = lambda x, i: F.shiftrightunsigned(x, 8 * i).bitwiseAND(F.lit(255))
+    changes = [F.abs(byte(F.col(f"{a}.letters.{h}"), i) - byte(F.col(f"{b}.letters.{h}"), i)) for h in "xy" for i in range(8)]
+    return (F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")) <= edits) & (sum(changes[1:], changes[0]) <= edits * 2)
 
-def near_earlier_lines(distinct: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
-    """``h1``: hashes of the distinct lines within ``edits`` of a line that comes first before them.
 
-    Lines that share a segment are first measured against the earliest of them
+def _line_keys(distinct: DataFrame, edits: int | None) -> DataFrame:
+    """``h1, about, own, key``: near copies share a key that is one's ``own``, not only a substring to look up."""
+    most = LEAST_EDITS if edits is None else edits
+    grown = RUN * (LEAST_EDITS + 2)  # the first length with more edits
+    n, about = F.col("about.n"), ["h1", "about"]
+    short = distinct.filter((n >= LEAST_CHARS) & (n < grown + LEAST_EDITS if edits is None else F.lit(True)))
+    keys = short.select(*about, F.posexplode(segment_keys(F.encode("line", "UTF-32"), n, most)).alias("role", "key"))
+    keys = keys.select(*about, (F.col("role") <= most).alias("own"), "key")
+    if edits is not None:
+        return keys
+    pieces = F.array_distinct(F.regexp_extract_all("line", F.lit(_PIECES), F.lit(1)))
+    # classes of length a quarter apart: a line is in its own and in that of the longest near copy
+    sizes = F.array_distinct(F.array(*[F.floor(F.log(1.25, x)) for x in (n.cast("double"), n * (1 + 1 / RUN))]))
+    long = distinct.filter(n >= grown).select(*about, F.explode(sizes).alias("size"), pieces.alias("pieces"))
+    long = long.select(*about, "size", F.explode("pieces").alias("piece"))
+    return keys.union(long.select(*about, F.lit(True).alias("own"), F.xxhash64("size", "piece").alias("key")))
+
+
+def near_earlier_lines(distinct: DataFrame, edits: int | None) -> DataFrame:
+    """``h1``: hashes of the distinct lines that are near copies of a line that comes first before them.
+
+    Lines that share a key are first measured against the earliest of them
     only, which settles crowds of near copies with one pair a line. What that
-    leaves meets all earlier lines that share a segment.
+    leaves meets all earlier lines that share a key.
     """
-    keys = distinct.filter("size(keys) > 0").select("h1", "first", F.posexplode("keys").alias("role", "key"))
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("role").alias("role")).filter((F.col("n") > 1) & (F.col("role") <= edits))
-    shared = stage(shared.select("key"), "shared-segments")
-    found = stage(keys.join(broadcast_if_small(shared, 16), "key"), "sharing-lines")
-    named = stage(found.select("h1").distinct(), "named")
-    texts = _lines(docs).join(broadcast_if_small(named, 16), "h1").groupBy("h1").agg(F.min("line").alias("line"))
-    texts = stage(texts.withColumn("signs", _pair_signs(F.col("line"))), "lines")
-    members = stage(found.join(texts.select("h1", "signs"), "h1"), "members")
+    def allowed(a: Column, b: Column) -> Column:
+        return allowed_edits(F.least(a, b)) if edits is None else F.lit(edits)
+
+    about = F.struct("first", "h1", F.length("line").alias("n"), _letter_counts(F.col("line")).alias("letters"))
+    keys = _line_keys(distinct.select("h1", "line", about.alias("about")), edits)
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("own").alias("own")).filter((F.col("n") > 1) & F.col("own"))
+    shared = stage(shared.select("key"), "shared-keys")
+    members = stage(keys.join(broadcast_if_small(shared, 16), "key"), "members")
+    texts = distinct.select("h1", "line")
 
     def near(pairs: DataFrame) -> DataFrame:
         first, second = (texts.select(F.col("h1").alias(x), F.col("line").alias(f"line_{x}")) for x in "ab")
-        pairs = stage(pairs.distinct().join(first, "a").join(second, "b"), "pairs")
-        # measured in a step of its own: as a filter, the optimizer would copy the long expression
-        measured = pairs.select("a", edit_distance(F.col("line_a"), F.col("line_b"), edits).alias("distance"))
-        return stage(measured, "distances").filter(F.col("distance") <= edits).select(F.col("a").alias("h1")).distinct()
+        pairs = stage(pairs.distinct(), "pairs").join(first, "a").join(second, "b")
+        most = allowed(F.length("line_a"), F.length("line_b"))
+        return stage(pairs.filter(edit_distance(F.col("line_a"), F.col("line_b"), most) <= most).select(F.col("a").alias("h1")).distinct(), "near")
 
-    def alike(a: str, b: str) -> Column:
-        return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= 4 * edits
+    def meet(a: str, b: str) -> Column:
+        return _alike(a, b, allowed(F.col(f"{a}.n"), F.col(f"{b}.n")))
 
-    earliest = members.groupBy("key").agg(F.min(F.struct("first", "h1", "signs")).alias("e"))
+    earliest = members.groupBy("key").agg(F.min("about").alias("e"))
     settled = near(
-        members.join(earliest, "key").filter((F.col("h1") != F.col("e.h1")) & alike("signs", "e.signs"))
+        members.join(earliest, "key").filter((F.col("h1") != F.col("e.h1")) & meet("about", "e"))
         .select(F.col("h1").alias("a"), F.col("e.h1").alias("b"))
     )
-    later, earlier = members.join(settled, "h1", "left_anti").alias("x"), members.alias("y")
-    meet = (
-        (F.col("x.key") == F.col("y.key")) & (F.col("y.first") < F.col("x.first"))
-        & (F.least("x.role", "y.role") <= edits) & alike("x.signs", "y.signs")
-    )
-    return settled.union(near(later.join(earlier, meet).select(F.col("x.h1").alias("a"), F.col("y.h1").alias("b"))))
+    later = members.join(settled, "h1", "left_anti").select("key", F.col("own").alias("own_x"), F.col("about").alias("x"))
+    earlier = members.select("key", F.col("own").alias("own_y"), F.col("about").alias("y"))
+    pairs = later.join(earlier, "key").filter((F.col("y.first") < F.col("x.first")) & (F.col("own_x") | F.col("own_y")) & meet("x", "y"))
+    return settled.union(near(pairs.select(F.col("x.h1").alias("a"), F.col("y.h1").alias("b"))))
 
 
-def repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
+def repeated_lines(docs: DataFrame, edits: int | None = None) -> DataFrame:
     """``doc_id, doc, repeated``: for each document with any, the numbers of its lines that repeat earlier ones.
 
     Lines are in the order of ``doc_id`` and their number. One repeats an earlier
     line if it equals it or, with ``LEAST_CHARS`` characters or more, comes
-    within ``edits`` edits of it. Blank lines repeat nothing.
+    within ``edits`` edits of it, by default ``allowed_edits`` of the shorter
+    line. Blank lines repeat nothing.
     """
     lines = _lines(docs)
-    keys = F.when(F.col("n") >= LEAST_CHARS, segment_keys(F.col("chars"), F.col("n"), edits)).otherwise(F.array().cast("array<bigint>"))
     place = F.struct("doc_id", "doc", "at")
     distinct = stage(
-        lines.withColumns({"n": F.length("line"), "chars": F.encode("line", "UTF-32")})
-        .select("h1", "h2", place.alias("place"), keys.alias("keys")).groupBy("h1", "h2")
-        .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times"), F.first("keys").alias("keys")),
+        lines.select("h1", "h2", place.alias("place"), "line").groupBy("h1", "h2")
+        .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times"), F.first("line").alias("line")),
         "distinct-lines",
     )
-    earlier = near_earlier_lines(distinct, docs, edits).withColumn("near", F.lit(True))
+    earlier = near_earlier_lines(distinct, edits).withColumn("near", F.lit(True))
     repeats = stage(
         distinct.join(earlier, "h1", "left").filter("times > 1 or near")
         .select("h1", "h2", "first", F.coalesce("near", F.lit(False)).alias("near")),
@@ -166,7 +169,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
     return found.groupBy("doc_id", "doc").agg(F.collect_set("at").alias("repeated"))
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, edits: int | None = None) -> DataFrame:
     """``docs`` with each text cut to its lines that repeat no earlier one, and ``lines_dropped``.
 
     Every row stays, with an empty text if all its lines go. Rows equal in

@@ -69,6 +69,26 @@ def test_documents_with_shared_and_edited_lines(spark):
         assert got[105].lines_dropped == 2999 and got[100].lines_dropped == 0
 
 
+def test_near_copies_of_long_lines(spark):
+    """Invented lines: copies with words replaced, or single edits spread evenly, in prose and in text without spaces."""
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefghilmnorstu", k=rng.randrange(2, 10)))
+    rows, near = [], set()
+    for i, n in enumerate([66, 71, 72, 73, 90, 107, 108, 150, 197, 260, 400, 900] * 4):
+        line = " ".join(word() for _ in range(n))[:n] if i % 4 else "".join(rng.choices("abcdefgh", k=n))
+        most = max(2, n // 18 - 1)
+        chars = list(line)
+        for k in range(most):
+            chars[(k + 1) * n // (most + 1)] = "Z"
+        words = line.split(" ")
+        words[len(words) // 2] = "Q" * min(len(words[len(words) // 2]), most) + words[len(words) // 2][most:]
+        far = "".join("#" if at % 12 == 5 else c for at, c in enumerate(line))
+        rows += [(10 * i, line), (10 * i + 1, "".join(chars)), (10 * i + 2, " ".join(words)), (10 * i + 3, far)]
+        near |= {10 * i + 1, 10 * i + 2}
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.lines_dropped} == near
+
+
 def test_repeated_and_null_ids_and_no_rows(spark):
     rows = [(1, "a\nb"), (1, "a\nb"), (1, "b\nc"), (None, "a\nnew"), (None, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
