@@ -42,10 +42,12 @@ class WordEncoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.normalize = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
         self.plain = next((f for f in (str, str.lower) if f(string.ascii_letters) == self.normalize(string.ascii_letters)), self.normalize)
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = [t.content.encode() for t in added if not t.normalized]
+        self.added_normal = [self.normalize(t.content) for t in added if t.normalized]
         # a tokenizer that drops white space gives a word the same ids with and without a space before it
         self.spaced = self.encode_whole(" a") != self.encode_whole("a")
         self.newline = self.encode_whole("\n")
@@ -83,7 +85,15 @@ class WordEncoder:
                 return self._word(head.encode(), lead) + self.newline + self.first[tail.encode()]
         return self.encode_whole(lead + text)
 
+    def _holds_added(self, text: bytes) -> bool:
+        """Whether a token added to the vocabulary, such as an end mark, is spelled out in the text."""
+        if any(t in text for t in self.added):
+            return True
+        return bool(self.added_normal) and any(t in normal for normal in [self.normalize(text.decode())] for t in self.added_normal)
+
     def encode(self, text: bytes) -> bytes:
+        if self._holds_added(text):
+            return self.encode_whole(text.decode())
         if not self.spaced:
             return b"".join(map(self.first.__getitem__, text.split()))
         first, *rest = text.split(b" ")

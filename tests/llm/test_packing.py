@@ -38,12 +38,11 @@ def test_plans_place_every_piece_and_come_near_the_bound():
 
 
 def test_pieces_hold_the_ids_of_whole_texts(spark):
-    texts = ["Été, it's  two\n\nlines \n x.\ny", None, "", "word " * 30_000, " lead", "same", "same", "<|endoftext|>"] + ["some text here"] * 200
+    texts = ["Été, it's  two\n\nlines \n x.\ny", None, "", "word " * 30_000, " lead", "same", "same", "<|endoftext|>", "one <|endoftext|> two<|endoftext|>\nthree"] + ["some text here"] * 200
     rows = list(enumerate(texts)) + [(None, "no id"), (3, "repeated id")]
     with open(TOKENIZER) as f:
         definition = f.read()
     plain = Tokenizer.from_str(definition)
-    plain.encode_special_tokens = True
     got = pack(pieces(spark.createDataFrame(rows, "doc_id long, text string"), definition, 64), 64).collect()
     want = Counter()
     for doc, text in rows:
