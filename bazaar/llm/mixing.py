@@ -54,6 +54,10 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, window: int
         more = min(int(counts[i] - taken[i]), max(0, budget - used - window) // int(lengths[i]))
         taken[i] += more
         used += int(more * lengths[i])
+    for i in order:  # more is left than the table spans: only documents longer than the window remain, one may still fit
+        if budget - used > window * 2 and taken[i] < counts[i] and lengths[i] <= budget - used:
+            taken[i] += 1
+            used += int(lengths[i])
     left = min(budget - used, window * 2)
     via = np.full(left + 1, -1, np.int64)
     via[0] = len(lengths)

@@ -28,6 +28,11 @@ def test_budgets_are_met_exactly_where_a_subset_does():
         assert 0 <= budget * 100 - (near * lengths).sum() <= 60 and (near <= counts * 100).all()
 
 
+def test_few_very_long_documents_fill_what_they_can():
+    assert fit_budget(np.array([100_000]), np.array([3]), 210_000).tolist() == [2]
+    assert fit_budget(np.array([100_000, 5]), np.array([3, 2]), 210_000).tolist() == [2, 2]
+
+
 def test_mix_of_odd_rows(spark):
     rows = [(i, "w " * (i % 17 + 1), "b" if i % 3 else "a") for i in range(600)]
     rows += [(1000 + i, "x y", "hot") for i in range(900)] + [(5, "w", None), (5, "w", None), (None, "a b", None), (7, None, "a"), (8, " \n", "empty")]
