@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 #: Lanes of 32 bits for equality, two from each of four hashes.
 EXACT = 8
-#: Sums of 60 bits, each of three 20-bit fields that count a hash's bits.
-PACKED = 20
-_LOW, _WORD, _FIELD = (1 << 32) - 1, (1 << 60) - 1, (1 << 20) - 1
-_SPREAD = 1 | 1 << 20 | 1 << 40
+#: Sums of 60 bits, each of two 30-bit fields that count a hash's bits; no text of up to 2 GB fills one.
+PACKED = 30
+_LOW, _WORD, _FIELD = (1 << 32) - 1, (1 << 60) - 1, (1 << 30) - 1
+_SPREAD = 1 | 1 << 30
 _PARTS = r"\n+|(?<=[.!?])\s+"
 
 
@@ -42,14 +42,14 @@ def multiset_hash(text: Column) -> Column:
 
         exact = [total(lambda x, i=i: F.shiftrightunsigned(x[f"h{i // 2}"], 32 * (i % 2)).bitwiseAND(_whole(_LOW)), _LOW) for i in range(EXACT)]
         signs = [total(lambda x, j=j: F.shiftrightunsigned(x[f"h{EXACT // 2}"], j).bitwiseAND(_whole(_SPREAD)) * x["w"], _WORD) for j in range(PACKED)]
-        return F.array(total(lambda x: x["w"], _FIELD), *exact, *signs)
+        return F.array(total(lambda x: x["w"], _WORD), *exact, *signs)
 
     return F.transform(F.array(hashed), lanes)[0]
 
 
 def combine(whole: Column, part: Column, sign: int = 1) -> Column:
     """``whole`` with the paragraphs of ``part`` added, or taken out if ``sign`` is -1."""
-    masks = F.array(_whole(_FIELD), *[_whole(_LOW)] * EXACT, *[_whole(_WORD)] * PACKED)
+    masks = F.array(_whole(_WORD), *[_whole(_LOW)] * EXACT, *[_whole(_WORD)] * PACKED)
     summed = F.zip_with(whole, part, lambda a, b: a + b * sign)
     return F.zip_with(summed, masks, lambda s, m: s.bitwiseAND(m))
 
@@ -57,7 +57,7 @@ def combine(whole: Column, part: Column, sign: int = 1) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """Estimated share, by length, of paragraphs that two fingerprints' texts have in common, 0 to 1."""
     def signs(x: Column) -> Column:
-        fields = F.flatten(F.transform(F.slice(x, EXACT + 2, PACKED), lambda s: F.array(*[F.shiftrightunsigned(s, k).bitwiseAND(_whole(_FIELD)) for k in (0, 20, 40)])))
+        fields = F.flatten(F.transform(F.slice(x, EXACT + 2, PACKED), lambda s: F.array(*[F.shiftrightunsigned(s, k).bitwiseAND(_whole(_FIELD)) for k in (0, 30)])))
         return F.transform(fields, lambda f: (f * 2 - x[0]).cast("double"))
 
     def product(x: Column, y: Column) -> Column:

@@ -24,6 +24,15 @@ def test_likeness_follows_what_texts_share(spark):
         assert abs(r.near - (1 - r.k / r.n)) < 0.3 and (r.k or r.near == 1)
 
 
+def test_likeness_of_texts_many_times_as_long(spark):
+    texts = spark.createDataFrame([("\n".join("abcdefgh" * 20), "\n".join("abcdwxyz" * 20))], "a string, b string")
+    hashes = texts.select(*[multiset_hash(F.col(c)).alias(c) for c in "ab"]).collect()
+    df = spark.createDataFrame(hashes, "a array<long>, b array<long>")
+    a, b = (combine(F.array_repeat(F.lit(0).cast("long"), F.size(c)), F.col(c), 1 << 14) for c in "ab")
+    r = df.select(likeness(F.col("a"), F.col("b")).alias("once"), likeness(a, b).alias("often")).first()
+    assert 0.2 < r.once < 0.8 and abs(r.once - r.often) < 1e-9
+
+
 def test_versions_of_odd_texts(spark):
     rows = [(1, None, None, "x"), (2, "", "é", ""), (None, "same", "same", None), (4, "long. " * 60_000, "long. ", "z")]
     got = compare_versions(spark.createDataFrame(rows, "doc_id long, text string, edited string, following string")).collect()
