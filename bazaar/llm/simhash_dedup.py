@@ -19,8 +19,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from bazaar.llm.numbering import block_pairs
 from bazaar.operators.components import connected_components
@@ -52,16 +53,21 @@ def simhash(text: bytes | None, words: int = 4) -> int:
     return int(np.packbits(ones * 2 > n, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, words: int = 4, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id, fingerprint`` (a signed 64-bit number) for each document; a null text counts as empty."""
+def _printed(rows: DataFrame, words: int) -> DataFrame:
+    """``rows`` with a ``fingerprint`` in place of their last column, a text."""
+    names = [*rows.columns[:-1], "fingerprint"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary())
-            yield pa.record_batch([batch.column(0), pa.array([simhash(t.as_py(), words) for t in texts], pa.int64())], ["id", "fingerprint"])
+            *others, texts = batch.columns
+            yield pa.record_batch([*others, pa.array([simhash(t.as_py(), words) for t in texts.cast(pa.binary())], pa.int64())], names)
+
+    return rows.mapInArrow(run, StructType([*rows.schema.fields[:-1], StructField("fingerprint", LongType())]))
 
-    chosen = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    return chosen.mapInArrow(run, "id long, fingerprint long")
+
+def fingerprints(docs: DataFrame, words: int = 4, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``id, fingerprint`` (a signed 64-bit number) for each document; a null text counts as empty."""
+    return _printed(docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")), words)
 
 
 def segments(limit: int) -> list[int]:
@@ -191,11 +197,21 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 4, limit: int = 4) -> DataFrame:
-    """The rows of ``docs`` that stay when one document, the one with the smallest ``doc_id``, remains of each group.
+    """The rows of ``docs`` that stay when one document remains of each group of near copies.
 
-    Rows that repeat a ``doc_id`` are one document; rows without one are dropped.
+    It is the one with the smallest ``doc_id``, one without an id only if none
+    has any. Rows equal in ``doc_id`` and ``text`` are one document; different
+    texts are different documents, whatever their ids.
     """
-    firsts = near_duplicates(docs, words, limit).filter("id = component_id").groupBy(F.col("id").alias("doc_id")).count()
-    firsts = stage(firsts, "kept")
-    kept = docs.join(firsts, "doc_id", "left_semi")
-    return kept if firsts.filter("count > 1").isEmpty() else kept.dropDuplicates(["doc_id"])
+    own = stage(_printed(docs.select("doc_id", F.xxhash64("text").alias("doc"), "text"), words), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc")).alias("first")
+    named = stage(own.groupBy("fingerprint").agg(first).withColumn("name", F.col("fingerprint")), "named")
+    found = connected_components(near_links(named.select("fingerprint", "name"), limit))
+    firsts = named.join(found, named.name == found.node, "left").groupBy(F.coalesce("component", "name")).agg(F.min("first").alias("first"))
+    firsts = stage(firsts.select(F.col("first.doc_id").alias("_id"), F.col("first.doc").alias("_doc")), "kept")
+
+    def among_firsts(rows: DataFrame, doc: Column) -> DataFrame:
+        return rows.join(firsts, (doc == F.col("_doc")) & rows["doc_id"].eqNullSafe(F.col("_id")), "left_semi")
+
+    kept = among_firsts(docs, F.xxhash64(docs["text"]))
+    return kept if among_firsts(own, own["doc"]).count() == firsts.count() else kept.dropDuplicates(["doc_id", "text"])

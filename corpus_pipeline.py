@@ -37,8 +37,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document as often as the mix takes it; documents without words stay out."""
     copies = F.when(F.col("size") > 0, (F.col("taken") / F.col("size")).cast("int")).otherwise(0)
-    taken = stage(mixing.mix(docs).select("doc_id", copies.alias("copies")).filter("copies > 0"), "mix")
-    repeated = docs.join(broadcast_if_small(taken, 16), "doc_id")
+    # an id may be missing or stand for several texts
+    keyed = docs.withColumn("doc_id", F.struct("doc_id", F.xxhash64("text").alias("doc")))
+    taken = mixing.mix(keyed).select(F.col("doc_id.doc_id").alias("_id"), F.col("doc_id.doc").alias("_doc"), copies.alias("copies"))
+    taken = stage(taken.filter("copies > 0"), "mix")
+    same = (F.xxhash64(docs["text"]) == F.col("_doc")) & docs["doc_id"].eqNullSafe(F.col("_id"))
+    repeated = docs.join(broadcast_if_small(taken, 24), same)
     return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
 
 

@@ -65,3 +65,10 @@ def test_null_ids_repeated_ids_and_no_rows(spark):
     got = s.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 3), (3, 3), (3, 3)]
     assert s.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_documents_without_an_id_of_their_own_stay(spark):
+    shared = "some words to share here"
+    rows = [(None, "only here and nowhere else at all"), (None, shared), (3, shared), (3, shared), (3, "a different text under the same id"), (None, "x y z"), (None, "x y z")]
+    got = s.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == sorted((i or 0, t) for i, t in {rows[0], rows[2], rows[4], rows[5]})
