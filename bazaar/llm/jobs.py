@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import embedding_dedup, line_dedup, mixing, packing, quality, sharding, simhash_dedup, token_files as files, toxicity
+from bazaar.llm import embedding_dedup, filter_audit as audit, line_dedup, mixing, packing, quality, sharding, simhash_dedup, token_files as files, toxicity
 from bazaar.sources.tables import read_table
 from bazaar.sources.workspace import new_work_dir
 
@@ -79,3 +79,9 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Each document's shard and slot among 40 shards of near equal bytes."""
     found = sharding.shard_by_bytes(read_table(spark, root, "documents"), 40)
     return found.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove from each source in every order, with the good and toxic documents lost."""
+    found = audit.audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+    return found.select("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
