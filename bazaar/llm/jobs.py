@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import embedding_dedup, filter_audit as audit, line_dedup, mixing, packing, quality, sharding, simhash_dedup, token_files as files, toxicity
+from bazaar.llm import embedding_dedup, filter_audit as audit, line_dedup, mixing, packing, quality, secrets, sharding, simhash_dedup, token_files as files, toxicity
 from bazaar.sources.tables import read_table
 from bazaar.sources.workspace import new_work_dir
 
@@ -85,3 +85,12 @@ def filter_audit(spark: SparkSession, root: str) -> DataFrame:
     """What five quality filters remove from each source in every order, with the good and toxic documents lost."""
     found = audit.audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
     return found.select("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds secrets, how many of each plain kind, and a digest of those."""
+    found = secrets.find_secrets(read_table(spark, root, "documents"))
+    ranks = F.transform("strong", lambda p: p["rank"])
+    counts = [(F.size(ranks) - F.size(F.array_remove(ranks, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(secrets.STRONG)]
+    digest = F.sha2(secrets.as_text(F.col("strong")), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, secrets.as_text(F.concat("strong", "linked")).alias("spans"))
