@@ -15,9 +15,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.operators.mail_quality import ledger_flags, path_order
-from bazaar.operators.quality import incomplete_ingests
-from bazaar.sources.store import LedgerStore
+from bazaar.operators.mail import parse_mail, scan_mail_files
+from bazaar.operators.mail_quality import first_claims, ledger_flags, path_order
+from bazaar.operators.quality import incomplete_facts
+from bazaar.sources.store import FACT_TABLES, LedgerStore
 
 OUTCOME_COLUMNS = (
     "file_path",
@@ -40,28 +41,28 @@ def plan_ingest(
 ) -> DataFrame:
     """Per scanned file: ``skipped``, ``failed`` or ``inserted``, with the fields to store.
 
-    * skipped: the mail id or path is in the ledger (unless the path's fact
-      lacks labels and is due for reprocessing), or an earlier parseable new
-      file of this run has the same mail id (path order, or arrival order
-      when ``by_arrival``);
+    Files whose stored fact lacks labels are reprocessed: ``inserted`` if they
+    parse, else ``failed``. They come first; then, in path order (or arrival
+    order when ``by_arrival``), the others:
+
+    * skipped: the mail id or path is in the ledger, or a parseable file before
+      this one has the same mail id;
     * failed: the file does not parse (``reject_reason``);
-    * inserted: everything else, including reprocessed files.
+    * inserted: everything else.
 
-    Extra columns: ``file_mtime``, ``reprocess``, ``old_fact_type``, ``old_fact_id``.
+    Extra columns: ``file_mtime``, ``reprocess``, ``old_fact_type``, ``old_fact_id``, ``old_fact_month``.
     """
     flagged = ledger_flags(parsed, ledger)
-    inc = incomplete_ingests(ledger, sales, purchases).select(
-        "file_path", F.col("fact_type").alias("old_fact_type"), F.col("fact_id").alias("old_fact_id")
+    inc = incomplete_facts(ledger, sales, purchases).select(
+        "file_path", *[F.col(c).alias(f"old_{c}") for c in ("fact_type", "fact_id", "fact_month")]
     )
     j = flagged.join(inc, "file_path", "left")
     known = F.col("known_mail_id") | F.col("known_path")
     reprocess = F.col("old_fact_id").isNotNull()
     parseable = F.col("s_ok") | F.col("p_ok")
-    key = (
-        F.struct(F.col("file_mtime"), path_order().alias("p")) if by_arrival else F.struct(path_order().alias("p"))
-    )
-    j = j.withColumn("_key", key)
-    firsts = j.filter(parseable & ~known).groupBy("mail_id").agg(F.min("_key").alias("_first"))
+    order = ([F.col("file_mtime")] if by_arrival else []) + [path_order().alias("p")]
+    j = j.withColumn("_key", F.struct(~reprocess, *order))
+    firsts = first_claims(j.filter(parseable & (reprocess | ~known)), F.col("_key"))
     j = j.join(firsts, "mail_id", "left")
     later_copy = F.col("_first").isNotNull() & (F.col("_key") > F.col("_first"))
     outcome = (
@@ -94,6 +95,7 @@ def plan_ingest(
         F.coalesce(reprocess, F.lit(False)).alias("reprocess"),
         "old_fact_type",
         "old_fact_id",
+        "old_fact_month",
     )
 
 
@@ -115,7 +117,7 @@ def resolve_customer_ids(store: LedgerStore, names: DataFrame) -> DataFrame:
     """
     wanted = names.select(F.col("customer").alias("name")).filter(F.col("name").isNotNull()).distinct()
     current = store.read("shop_customers").groupBy("name").agg(F.min("id").alias("id"))
-    found = wanted.join(current, "name", "left")
+    found = store.stage(wanted.join(current, "name", "left"), "customer-names")
     missing = found.filter(F.col("id").isNull()).select("name")
     new = store.with_new_ids(
         missing.withColumn("total_spent", F.lit(0).cast("long")).withColumn("total_purchases", F.lit(0).cast("long")),
@@ -167,49 +169,41 @@ def fact_rows(store: LedgerStore, plan: DataFrame) -> tuple[DataFrame, DataFrame
 
 
 def apply_ingest(store: LedgerStore, plan: DataFrame, run_time: dt.datetime | None = None) -> dict[str, int]:
-    """Write a staged :func:`plan_ingest` result into the store; returns the run counts.
+    """Write a stored :func:`plan_ingest` result into the store; returns the run counts.
 
-    Order: customers, facts (appends, then month rewrites for reprocessed
-    files), ledger rows (appended, or a new ledger snapshot when rows are
-    replaced), reject quarantine.
+    Order: customers, facts (new ones appended; months rewritten where a fact
+    is replaced), ledger rows, reject quarantine.
     """
     run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     ins = plan.filter(F.col("outcome") == "inserted")
     redo = ins.filter(F.col("reprocess"))
     any_redo = redo.limit(1).count() > 0
-    staged_sales, staged_purchases = fact_rows(store, plan)
-    for name, staged, kind in (("shop_sales", staged_sales, "sale"), ("shop_purchases", staged_purchases, "purchase")):
+    for name, staged, kind in zip(FACT_TABLES, fact_rows(store, plan), ("sale", "purchase")):
         store.append_facts(name, staged.filter(~F.col("reprocess")))
         if any_redo:
-            dropped = redo.filter(F.col("old_fact_type") == kind).select(F.col("old_fact_id").alias("id"))
+            replaced = redo.filter(F.col("old_fact_type") == kind)
             store.rewrite_facts(
                 name,
-                drop_ids=dropped,
-                replace_keys=redo.select(F.col("file_path").alias("source_key")),
+                drop=replaced.select(F.col("old_fact_id").alias("id"), F.col("old_fact_month").alias("month")),
                 add=staged.filter(F.col("reprocess")),
             )
 
     keys = ins.select(F.col("file_path").alias("source_key"), _month("event_time").alias("month"))
     months = store.months_in(keys)
-    sale_ids = store.read_months("shop_sales", months).join(keys, ["month", "source_key"], "left_semi").select(
-        F.col("source_key").alias("file_path"), F.col("id").alias("sale_id"), F.lit(None).cast("long").alias("purchase_id")
-    )
-    purchase_ids = store.read_months("shop_purchases", months).join(keys, ["month", "source_key"], "left_semi").select(
-        F.col("source_key").alias("file_path"), F.lit(None).cast("long").alias("sale_id"), F.col("id").alias("purchase_id")
-    )
-    links = sale_ids.unionByName(purchase_ids)
-    ledger_rows = ins.select("mail_id", "file_path", "file_mtime").join(links, "file_path", "inner").withColumn(
-        "inserted_at", F.lit(run_time).cast("timestamp")
-    )
+    none = F.lit(None).cast("long")
+    links = [
+        store.read_months(name, months).join(keys, ["month", "source_key"], "left_semi")
+        .select(F.col("source_key").alias("file_path"), sale.alias("sale_id"), purchase.alias("purchase_id"))
+        for name, sale, purchase in zip(FACT_TABLES, (F.col("id"), none), (none, F.col("id")))
+    ]
     current = store.read("mail_ingests")
-    cols = current.columns
-    if any_redo:
-        fresh = store.with_new_ids(ledger_rows, "mail_ingests")
-        merged = current.join(ins.select("file_path"), "file_path", "left_anti").unionByName(fresh.select(cols))
-        store.replace("mail_ingests", store.stage(merged, "ledger"))
+    # a ledger row that a broken-off run left behind is replaced, not doubled
+    ledger_rows = ins.select("mail_id", "file_path", "file_mtime").join(links[0].unionByName(links[1]), "file_path")
+    fresh = store.with_new_ids(ledger_rows.withColumn("inserted_at", F.lit(run_time).cast("timestamp")), "mail_ingests").select(current.columns)
+    if current.join(fresh, "file_path", "left_semi").limit(1).count():
+        store.replace("mail_ingests", current.join(fresh, "file_path", "left_anti").unionByName(fresh))
     else:
-        fresh = store.with_new_ids(ledger_rows.join(current.select("file_path"), "file_path", "left_anti"), "mail_ingests")
-        store.append("mail_ingests", fresh.select(cols))
+        store.append("mail_ingests", fresh)
 
     failed = plan.filter(F.col("outcome") == "failed").select(
         "file_path", "mail_id", "reject_reason", "file_mtime", F.lit(store.run_id).alias("run_id")
@@ -219,3 +213,34 @@ def apply_ingest(store: LedgerStore, plan: DataFrame, run_time: dt.datetime | No
 
     counts = summarize(plan).collect()[0].asDict()
     return {k: int(v) for k, v in counts.items()}
+
+
+def load_mail(store: LedgerStore, files: DataFrame, tag: str, by_arrival: bool = False) -> DataFrame:
+    """Load a mail listing ``file_path, file_mtime, content`` into the store; returns what was decided for each file.
+
+    Call it again whenever new mail has come: files that the ledger knows are
+    skipped, except those due for reprocessing. The decisions are kept in the
+    store's log before anything is written.
+    """
+    parsed = parse_mail(scan_mail_files(files), tag)
+    plan = store.log_decisions(plan_ingest(parsed, store.read("mail_ingests"), *map(store.facts, FACT_TABLES), by_arrival))
+    counts = apply_ingest(store, plan)
+    print(f"[ingest] inserted={counts['inserted']} skipped={counts['skipped']} failed={counts['failed']}")
+    return plan
+
+
+def update_ledger(store: LedgerStore, files: DataFrame, tag: str) -> DataFrame:
+    """One row on a :func:`load_mail` call: files by what became of them, and the rows of the tables afterwards.
+
+    ``found`` is the sum of ``added``, ``replaced``, ``skipped`` and ``failed``.
+    """
+    is_ = lambda outcome: F.col("outcome") == outcome
+    counted = load_mail(store, files, tag).agg(
+        F.count(F.lit(1)).alias("found"),
+        F.count_if(is_("inserted") & ~F.col("reprocess")).alias("added"),
+        F.count_if(is_("inserted") & F.col("reprocess")).alias("replaced"),
+        F.count_if(is_("skipped")).alias("skipped"),
+        F.count_if(is_("failed")).alias("failed"),
+    )
+    rows = {short: store.read(name).count() for short, name in (("sales", "shop_sales"), ("purchases", "shop_purchases"), ("customers", "shop_customers"))}
+    return store.stage(counted.select("*", *[F.lit(n).cast("long").alias(c) for c, n in rows.items()]), "update")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.rules import classify_purchase, classify_sale
 from bazaar.functions.text import WS, casefold, ustrip
+from bazaar.sources.tables import MAIL_FILES_SCHEMA
+from bazaar.sources.workspace import path_exists
 
 # Subjects that mark the two event kinds (case-sensitive substrings, sale first).
 SALE_SUBJECT = "Vendor Sale Complete"
@@ -62,8 +64,10 @@ def read_mail_folder(spark, path: str) -> DataFrame:
     """A folder listing ``file_path, file_mtime, content`` read with the binary file source.
 
     Recurses into sub-folders and keeps ``*.mail`` in any case; the
-    modification time is kept to the whole second.
+    modification time is kept to the whole second. A missing folder has no files.
     """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], MAIL_FILES_SCHEMA)
     df = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")

@@ -26,23 +26,9 @@ def parsed_folder(spark: SparkSession, root: str) -> DataFrame:
     return m.parse_mail(m.scan_mail_files(t.mail_files(spark, root)), SELLER_TAG)
 
 
-def plan_for(store: LedgerStore, parsed: DataFrame, by_arrival: bool = False) -> DataFrame:
-    return ing.plan_ingest(
-        parsed, store.read("mail_ingests"), store.facts("shop_sales"), store.facts("shop_purchases"), by_arrival
-    )
-
-
-def run_ingest(store: LedgerStore, parsed: DataFrame, by_arrival: bool = False) -> DataFrame:
-    """Plan, stage and apply one ingest run; prints and returns the per-file outcomes."""
-    staged = store.stage(plan_for(store, parsed, by_arrival), "outcomes")
-    counts = ing.apply_ingest(store, staged)
-    print(f"[ingest] inserted={counts['inserted']} skipped={counts['skipped']} failed={counts['failed']}")
-    return staged
-
-
 def ingest_mail(spark: SparkSession, root: str) -> DataFrame:
-    store = new_store(spark, root)
-    return run_ingest(store, parsed_folder(spark, root)).select(*ing.OUTCOME_COLUMNS)
+    """Load the mail folder into the ledger and report what became of each file."""
+    return ing.load_mail(new_store(spark, root), t.mail_files(spark, root), SELLER_TAG).select(*ing.OUTCOME_COLUMNS)
 
 
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -69,8 +55,8 @@ def append_facts(spark: SparkSession, root: str) -> DataFrame:
         return store.stage(parts[0].unionByName(parts[1]), "month-counts")
 
     before = month_counts()
-    plan = store.stage(plan_for(store, parsed_folder(spark, root)).filter(~F.col("reprocess")), "outcomes")
-    staged_sales, staged_purchases = ing.fact_rows(store, plan)
+    plan = ing.plan_ingest(parsed_folder(spark, root), t.ledger(spark, root), t.sales(spark, root), t.purchases(spark, root))
+    staged_sales, staged_purchases = ing.fact_rows(store, store.log_decisions(plan))
     for name, staged in (("shop_sales", staged_sales), ("shop_purchases", staged_purchases)):
         store.append_facts(name, staged)
         again = store.append_facts(name, staged)
@@ -116,7 +102,8 @@ def backfill_missing_labels(spark: SparkSession, root: str) -> DataFrame:
 def reprocess_incomplete(spark: SparkSession, root: str) -> DataFrame:
     """Re-ingest scanned files whose stored fact lacks labels, replacing old facts when they parse."""
     store = new_store(spark, root)
-    plan = store.stage(plan_for(store, parsed_folder(spark, root)).filter("reprocess"), "outcomes")
+    plan = ing.plan_ingest(parsed_folder(spark, root), t.ledger(spark, root), t.sales(spark, root), t.purchases(spark, root))
+    plan = store.log_decisions(plan.filter("reprocess"))
     ing.apply_ingest(store, plan)
     replaced = F.col("outcome") == "inserted"
     return plan.select(

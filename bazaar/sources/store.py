@@ -19,6 +19,7 @@ overwrites a path it is reading.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaar.sources import tables as t
+from bazaar.sources.workspace import path_exists
 
 FACT_TABLES = ("shop_sales", "shop_purchases")
 REJECTS_SCHEMA = T.StructType(
@@ -82,10 +84,6 @@ class LedgerStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def _exists(self, path: str) -> bool:
-        fs, p = self._fs_and_path(path)
-        return bool(fs.exists(p))
-
     def _versions(self, name: str) -> list[int]:
         fs, p = self._fs_and_path(self._path(name, "v=*", "_SUCCESS"))
         found = fs.globStatus(p) or []
@@ -102,7 +100,7 @@ class LedgerStore:
         if name in FACT_TABLES:
             schema = T.StructType(list(fact_schema(name).fields) + [T.StructField("month", T.StringType())])
             path = self._path(name)
-            if not self._exists(path):
+            if not path_exists(self.spark, path):
                 return self.spark.createDataFrame([], schema)
             return self.spark.read.schema(schema).parquet(path)
         schema = SNAPSHOT_SCHEMAS[name]
@@ -128,13 +126,24 @@ class LedgerStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def log_decisions(self, plan: DataFrame) -> DataFrame:
+        """Keep what one load decided for each file, under its own number, and read it back."""
+        self._stage_no += 1
+        path = self._path("decisions", f"run={self.run_id}-{self._stage_no:03d}")
+        plan.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(plan.schema).parquet(path)
+
+    def decisions(self) -> DataFrame:
+        """The decisions of all loads so far, with their ``run``."""
+        return self.spark.read.parquet(self._path("decisions"))
+
     # -- ids ---------------------------------------------------------------
     def _high_water(self, name: str) -> int:
         if name in self._marks:
             return self._marks[name]
         path = self._path("_ids", name)
         recorded = None
-        if self._exists(path):
+        if path_exists(self.spark, path):
             recorded = self.spark.read.parquet(path).agg(F.max("hwm")).collect()[0][0]
         if recorded is None:
             recorded = self.read(name).agg(F.max("id")).collect()[0][0]
@@ -202,62 +211,43 @@ class LedgerStore:
             todo.select(*cols, "month").write.mode("append").partitionBy("month").parquet(self._path(name))
         return n
 
-    def rewrite_facts(self, name: str, drop_ids: DataFrame | None = None, replace_keys: DataFrame | None = None,
-                      add: DataFrame | None = None, update: DataFrame | None = None) -> None:
-        """Apply deletions, replacements and label updates by rewriting the touched months.
+    def rewrite_facts(self, name: str, drop: DataFrame, add: DataFrame | None = None) -> None:
+        """Delete the facts in ``drop`` and write those in ``add`` instead.
 
-        * ``drop_ids`` (``id``): facts to delete;
-        * ``replace_keys`` (``source_key``) with ``add``: facts whose key is in
-          ``replace_keys`` are removed and ``add`` is written instead;
-        * ``update``: staged full rows replacing stored rows with the same ``id``.
+        ``drop(id, month)`` names each fact with the month it is stored under, so
+        only months that lose or gain a fact are read and rewritten. Facts stored
+        under a ``source_key`` of ``add`` in the same month go too, which makes a
+        retry harmless. Both inputs must be staged.
         """
         cols = fact_columns(name)
-        stored = self.read(name)
-        touched = None
-
-        def months_of(df: DataFrame, how: str) -> DataFrame:
-            if how == "id":
-                return stored.join(df.select("id").distinct(), "id", "left_semi").select("month")
-            return stored.join(df.select("source_key").distinct(), "source_key", "left_semi").select("month")
-
-        parts = []
-        if drop_ids is not None:
-            parts.append(months_of(drop_ids, "id"))
-        if replace_keys is not None:
-            parts.append(months_of(replace_keys, "source_key"))
-        if update is not None:
-            parts.append(months_of(update, "id"))
+        moved = drop.select("month")
         if add is not None:
-            parts.append(add.select(F.date_format("sale_date", "yyyy-MM").alias("month")))
-        for p in parts:
-            touched = p if touched is None else touched.unionByName(p)
-        if touched is None:
-            return
-        months = self.months_in(touched)
+            add = add.select(*cols).withColumn("month", F.date_format("sale_date", "yyyy-MM"))
+            moved = moved.unionByName(add.select("month"))
+        months = self.months_in(moved)
         if not months:
             return
-        keep = stored.filter(F.col("month").isin(months))
-        if drop_ids is not None:
-            keep = keep.join(drop_ids.select("id").distinct(), "id", "left_anti")
-        if replace_keys is not None:
-            keep = keep.join(replace_keys.select("source_key").distinct(), "source_key", "left_anti")
-        if update is not None:
-            keep = keep.join(update.select("id").distinct(), "id", "left_anti")
-        content = keep.select(*cols)
-        if update is not None:
-            content = content.unionByName(update.select(*cols))
+        content = self.read_months(name, months).join(drop.select("id", "month"), ["id", "month"], "left_anti")
         if add is not None:
-            content = content.unionByName(add.select(*cols))
-        content = content.withColumn("month", F.date_format("sale_date", "yyyy-MM"))
-        staged = self.stage(content, f"rewrite-{name}")
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(
-            self._path(name)
-        )
+            written = add.filter(F.col("source_key").isNotNull()).select("month", "source_key").distinct()
+            content = content.join(written, ["month", "source_key"], "left_anti").unionByName(add)
+        staged = self.stage(content.select(*cols, "month"), f"rewrite-{name}")
+        staged.repartitionByRange("month", "id").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("month").parquet(self._path(name))
         # A dynamic overwrite leaves months without new rows as they were: those get an empty file.
-        filled = {r.month for r in staged.select("month").distinct().collect()}
+        filled = set(self.months_in(staged))
         for month in sorted(set(months) - filled):
             staged.drop("month").limit(0).write.mode("overwrite").parquet(f"{self._path(name)}/month={month}")
 
+    def month_versions(self, name: str) -> dict[str, str]:
+        """A digest of each month's files in a fact table; it changes with every write to the month."""
+        found: dict[str, list[str]] = {}
+        for path in sorted(self.read(name).inputFiles()):
+            month = path.rsplit("month=", 1)[1].split("/", 1)[0]
+            found.setdefault(month, []).append(path.rsplit("/", 1)[1])
+        return {month: hashlib.sha256("\n".join(names).encode()).hexdigest() for month, names in found.items()}
+
     # -- setup -------------------------------------------------------------
     @classmethod
     def seed(cls, spark: SparkSession, root: str, table_dir: str) -> "LedgerStore":

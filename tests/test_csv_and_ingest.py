@@ -122,6 +122,6 @@ def test_append_is_retry_safe(spark, tmp_path):
     assert store.append_facts("shop_sales", staged) == 2
     assert store.append_facts("shop_sales", staged) == 0
     assert store.read("shop_sales").select("month").distinct().count() == 2
-    store.rewrite_facts("shop_sales", drop_ids=staged.filter("source_key = 'a'").select("id"))
+    store.rewrite_facts("shop_sales", drop=store.read("shop_sales").filter("source_key = 'a'").select("id", "month"))
     left = store.read("shop_sales").collect()
     assert [r.source_key for r in left] == ["b"]

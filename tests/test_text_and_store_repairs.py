@@ -48,7 +48,7 @@ def test_deleting_the_only_fact_of_a_month(spark, tmp_path):
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
         try:
             store = LedgerStore.seed(spark, str(tmp_path / mode), str(tmp_path / "in"))
-            store.rewrite_facts("shop_sales", drop_ids=spark.createDataFrame([(1,)], "id long"))
+            store.rewrite_facts("shop_sales", drop=spark.createDataFrame([(1, "2020-01")], "id long, month string"))
             assert [r.id for r in store.read("shop_sales").collect()] == [2]
         finally:
             spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
