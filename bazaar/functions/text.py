@@ -18,14 +18,29 @@ def ustrip(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _STRIP, "")
 
 
+_MARK = "\ue000"
+# Small Cherokee letters fold to capitals, which came first.
+_CHEROKEE = [*zip(range(0xAB70, 0xABC0), range(0x13A0, 0x13F0)), *zip(range(0x13F8, 0x13FE), range(0x13F0, 0x13F6))]
+
+
+def set_aside(text: Column, char: str) -> Column:
+    """Write ``char`` as a pair of other characters until :func:`put_back`; a text that holds those already comes back unharmed."""
+    return F.replace(F.replace(text, F.lit(_MARK), F.lit(_MARK + "0")), F.lit(char), F.lit(_MARK + "1"))
+
+
+def put_back(text: Column, char: str) -> Column:
+    return F.replace(F.replace(text, F.lit(_MARK + "1"), F.lit(char)), F.lit(_MARK + "0"), F.lit(_MARK))
+
+
 def casefold(c: Column | str) -> Column:
     """Full Unicode case folding (``ß`` -> ``ss``), like Python's ``str.casefold()``.
 
     The empty text between the two steps keeps the optimizer from dropping the
     first. Dotless i has no folding of its own, and a final sigma becomes a plain one.
     """
-    upper = F.concat(F.upper(F.translate(_col(c), "ı", "\ue000")), F.lit(""))
-    return F.translate(F.lower(upper), "ς\ue000", "σı")
+    upper = F.concat(F.upper(F.translate(set_aside(_col(c), "ı"), "ẞ", "ß")), F.lit(""))
+    small, capital = ("".join(map(chr, x)) for x in zip(*_CHEROKEE))
+    return put_back(F.translate(F.lower(upper), "ς" + small, "σ" + capital), "ı")
 
 
 def squash_spaces(c: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions.rules import classify_purchase, classify_sale
-from bazaar.functions.text import WS, casefold, ustrip
+from bazaar.functions.text import WS, casefold, put_back, set_aside, ustrip
 from bazaar.sources.tables import MAIL_FILES_SCHEMA
 from bazaar.sources.workspace import path_exists
 
@@ -83,9 +83,8 @@ def read_mail_folder(spark, path: str) -> DataFrame:
 
 def decode_text(content: Column) -> Column:
     """UTF-8 text with invalid byte sequences dropped; a replacement character that was sent stays."""
-    text = F.replace(content.cast("string"), F.lit("\uFFFD"), F.lit("\uE000"))
-    valid = F.regexp_replace(F.call_function("make_valid_utf8", text), "\uFFFD", "")
-    return F.translate(valid, "\uE000", "\uFFFD")
+    text = set_aside(content.cast("string"), "\uFFFD")
+    return put_back(F.replace(F.call_function("make_valid_utf8", text), F.lit("\uFFFD"), F.lit("")), "\uFFFD")
 
 
 # Whitespace other than LF, for stripping each line of LF-separated text.

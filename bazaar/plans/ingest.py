@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bazaar.operators import ingest as ing
 from bazaar.operators import mail as m
+from bazaar.operators import repairs
 from bazaar.plans.params import SELLER_TAG
 from bazaar.sources import tables as t
 from bazaar.sources.store import LedgerStore
@@ -149,3 +150,18 @@ def export_report_csv(spark: SparkSession, root: str) -> DataFrame:
     }
     rows = [(name, export_csv(df, f"{out}/{name}")) for name, df in reports.items()]
     return spark.createDataFrame(rows, "report string, data_rows long")
+
+
+def merge_customers(spark: SparkSession, root: str) -> DataFrame:
+    return repairs.merge_customers(new_store(spark, root))
+
+
+def standardize_labels(spark: SparkSession, root: str) -> DataFrame:
+    return repairs.standardize_labels(new_store(spark, root))
+
+
+def rebuild_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger built anew from the exports and the mail folder, as counts by month and category."""
+    store = LedgerStore(spark, new_work_dir(spark, "rebuild"))
+    repairs.rebuild_ledger(store, t.csv_lines(spark, root), t.mail_files(spark, root), SELLER_TAG)
+    return repairs.facts_by_month(store)

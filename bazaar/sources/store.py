@@ -53,6 +53,13 @@ SNAPSHOT_SCHEMAS = {
     "mail_ingests": t.LEDGER_SCHEMA,
     "mail_rejects": REJECTS_SCHEMA,
     "csv_rejects": CSV_REJECTS_SCHEMA,
+    "imported_customers": T.StructType().add("import_id", "string").add("customer_id", "long"),
+    "undone_imports": T.StructType().add("import_id", "string"),
+    "summary_months": T.StructType().add("month", "string").add("version", "string").add("counted_at", "timestamp"),
+}
+SUMMARY_SCHEMAS = {
+    "daily_sales": T.StructType().add("day", "date").add("vendor", "string").add("category", "string")
+    .add("sales", "long").add("credits", "long").add("month", "string")
 }
 
 
@@ -97,8 +104,8 @@ class LedgerStore:
     # -- reading ---------------------------------------------------------
     def read(self, name: str) -> DataFrame:
         """A table as a DataFrame; a table never written reads as empty."""
-        if name in FACT_TABLES:
-            schema = T.StructType(list(fact_schema(name).fields) + [T.StructField("month", T.StringType())])
+        if name in FACT_TABLES or name in SUMMARY_SCHEMAS:
+            schema = SUMMARY_SCHEMAS.get(name) or T.StructType([*fact_schema(name).fields, T.StructField("month", T.StringType())])
             path = self._path(name)
             if not path_exists(self.spark, path):
                 return self.spark.createDataFrame([], schema)
@@ -231,13 +238,16 @@ class LedgerStore:
         if add is not None:
             written = add.filter(F.col("source_key").isNotNull()).select("month", "source_key").distinct()
             content = content.join(written, ["month", "source_key"], "left_anti").unionByName(add)
-        staged = self.stage(content.select(*cols, "month"), f"rewrite-{name}")
-        staged.repartitionByRange("month", "id").write.mode("overwrite").option(
+        self.overwrite_months(name, content.select(*cols, "month"), months, by="id")
+
+    def overwrite_months(self, name: str, rows: DataFrame, months: list[str], by: str = "day") -> None:
+        """Make ``rows`` all that a table partitioned by month holds of ``months``; other months stay untouched."""
+        staged = self.stage(rows, f"rewrite-{name}")
+        staged.repartitionByRange("month", by).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("month").parquet(self._path(name))
         # A dynamic overwrite leaves months without new rows as they were: those get an empty file.
-        filled = set(self.months_in(staged))
-        for month in sorted(set(months) - filled):
+        for month in sorted(set(months) - set(self.months_in(staged))):
             staged.drop("month").limit(0).write.mode("overwrite").parquet(f"{self._path(name)}/month={month}")
 
     def month_versions(self, name: str) -> dict[str, str]:
