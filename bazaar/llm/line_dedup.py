@@ -1,15 +1,12 @@
-"""Remove lines that repeat earlier ones, exactly or but for a few edits.
-
-Exact repeats are found by hash. How many edits make a near copy grows with a
-line's length. A short line is split into one segment more than the edits allowed,
-so a line within that distance holds one segment unchanged, shifted by no more
-than the edits before and after it leave room for. Segments and the substrings
-that may match them, for each length in reach, are joined by hash. Longer lines
-are allowed one edit less than they hold runs of ``RUN`` characters, so near
-copies share a whole run, and with it a piece whose place depends only on the
-characters of the run; those pieces are joined by hash. Pairs whose letters differ
-too much are left out, the others verified by edit distance. All of it is built-in
-functions.
+"""Remove lines that repeat earlier ones, exactly or but for a few words.
+
+Exact repeats are found by hash. A near copy differs from an earlier line in few
+words, the more the longer the line. A line is split into one segment more than
+the edits allowed, so that a near copy holds one segment unchanged, shifted by no
+more than the edits before and after it leave room for. Segments, and the runs of
+words that may match those of another line, for each length in reach, are joined
+by hash. Pairs whose words differ too much are left out, the others verified by a
+banded bit-parallel edit distance. All of it is built-in functions.
 """
 
 from __future__ import annotations
@@ -19,52 +16,101 @@ from pyspark.sql import functions as F
 
 from bazaar.sources.workspace import broadcast_if_small, stage
 
-#: Shorter lines are only compared exactly: a few edits make other lines of them.
-LEAST_CHARS = 20
-#: Edits allowed in lines too short for more.
-LEAST_EDITS = 2
-#: Characters in a row that near copies with more edits than that have in common.
-RUN = 18
-#: Pieces of 12 characters at word starts and before 6 characters without a space: each run of 18 holds one.
-_PIECES = r"(?s)(?:(?<![^ ])|(?=[^ ]{6}))(?=(.{12}))"
-_LETTERS = " etaoinshrdlucmp"
+#: Shorter lines are only compared exactly: another word makes another line of them.
+LEAST_WORDS = 10
+#: One edit is allowed for this many words, but at least one and at most ``MOST_EDITS``.
+WORDS_PER_EDIT, MOST_EDITS = 16, 4
 
 
 def allowed_edits(n: Column) -> Column:
-    """How many edits make a near copy of a line of ``n`` characters, about one in 20; of two lines the shorter counts."""
-    return F.greatest(F.lit(LEAST_EDITS), F.floor(n / RUN).cast("int") - 1)
+    """How many words may be replaced, added or left out in a near copy of a line of ``n`` words; of two lines the shorter counts."""
+    return F.greatest(F.lit(1), F.least(F.lit(MOST_EDITS), F.floor(n / WORDS_PER_EDIT).cast("int")))
 
 
-def segment_keys(chars: Column, n: Column, edits: int) -> Column:
-    """Hashes of a line's own segments, ``edits + 1`` of them, then of further substrings to look up.
+def words_of(line: Column) -> Column:
+    """A hash of each word, words being parted by spaces."""
+    return F.transform(F.array_remove(F.split(line, " "), ""), lambda w: F.xxhash64(w))
 
-    ``chars`` holds the line's ``n`` characters in four bytes each, so that substrings are cut without counting.
+
+def _shifts(edits: int, shorter: int) -> list[tuple[int, int]]:
+    """``segment, shift``: where the segments of a line may lie in one that is ``shorter`` words longer.
+
+    Edits before a segment, and after it, that leave one of the others unchanged first are ruled out.
     """
-    parts = edits + 1
-    own, probes = [], []
-    for shorter in range(edits + 1):
-        length = n - shorter
-        base, longer = F.floor(length / parts).cast("int"), length % parts
-        for i in range(parts):
-            start = base * i + F.greatest(F.lit(0), longer - (parts - i))
-            size = base + (F.lit(i) >= parts - longer).cast("int")
-            # edits before the segment, and after it, that leave one of the others unchanged first
-            low, high = max(-i, shorter - (edits - i)), min(i, shorter + edits - i)
-            for shift in range(low, high + 1):
-                key = F.xxhash64(length, F.lit(i), F.substring(chars, (start + shift) * 4 + 1, size * 4))
-                (own if shorter == shift == 0 else probes).append(key)
-    return F.array(*own, *probes)
+    return [
+        (i, shift) for i in range(edits + 1)
+        for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1)
+    ]
+
+
+def segment_keys(words: Column) -> Column:
+    """``key, own``: hashes of a line's own segments, and of further runs of words to look up in lines up to ``MOST_EDITS`` words shorter."""
+    places = F.array(*[
+        F.array(*[
+            F.array(*[F.struct(F.lit(i).alias("i"), F.lit(shift).alias("shift")) for i, shift in _shifts(edits, shorter)]) if shorter <= edits
+            else F.array().cast("array<struct<i:int,shift:int>>") for shorter in range(MOST_EDITS + 1)
+        ]) for edits in range(1, MOST_EDITS + 1)
+    ])
+
+    def of_length(shorter: Column) -> Column:
+        length = F.size(words) - shorter
+        parts = allowed_edits(length) + 1
+
+        def key(p: Column) -> Column:
+            base, longer = F.floor(length / parts).cast("int"), length % parts
+            start = base * p["i"] + F.greatest(F.lit(0), longer - (parts - p["i"])) + p["shift"]
+            size = base + (p["i"] >= parts - longer).cast("int")
+            return F.struct(F.xxhash64(length, p["i"], F.slice(words, start + 1, size)).alias("key"), ((shorter == 0) & (p["shift"] == 0)).alias("own"))
+
+        return F.transform(F.get(F.get(places, parts - 2), shorter), key)
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(MOST_EDITS)), of_length))
 
 
 def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def edit_distance(a: Column, b: Column, edits: Column | int) -> Column:
-    """The edit distance of two texts if it is at most ``edits``, else some larger number."""
-    edits = F.lit(edits) if isinstance(edits, int) else edits
-    found = F.call_function("levenshtein", a, b, edits)
-    return F.when(found < 0, edits + 1).otherwise(found)
+def edit_distance(first: Column, second: Column, edits: int = MOST_EDITS) -> Column:
+    """The edit distance of two arrays if it is at most ``edits``, else some larger number.
+
+    Only cells within ``edits`` of the diagonal are followed, one bit each, by
+    whole-word operations per element (Myers, Hyyrö). Arrays are longer than ``edits``.
+    """
+    top, mask = 2 * edits, (1 << (2 * edits + 1)) - 1
+    whole = lambda x: F.lit(x).cast("long")
+    bit = lambda x, at: F.call_function("shiftright", x, at).bitwiseAND(whole(1)).cast("int")
+    off = lambda x: x.bitwiseXOR(whole(mask))
+
+    def distance(row: Column) -> Column:
+        a, b = row["a"], row["b"]
+        turn = F.size(a) - edits
+
+        def step(s: Column, i: Column) -> Column:
+            vp, vn = s["vp"], s["vn"]
+            same = _let(F.get(b, i), lambda c: sum(
+                (F.when(F.get(a, i - edits + k) == c, whole(1 << k)).otherwise(whole(0)) for k in range(1, top + 1)),
+                F.when(F.get(a, i - edits) == c, whole(1)).otherwise(whole(0)),
+            ))
+            diagonal = _let(same, lambda x: (x.bitwiseAND(vp) + vp).bitwiseXOR(vp).bitwiseOR(x).bitwiseOR(vn).bitwiseAND(whole(mask)))
+
+            def following(d: Column) -> Column:
+                up, down = vn.bitwiseOR(off(d.bitwiseOR(vp))), d.bitwiseAND(vp)
+                half = F.shiftright(d, 1)
+                side = F.lit(top - 1) - (i - turn)
+                return F.struct(
+                    down.bitwiseOR(off(half.bitwiseOR(up))).alias("vp"),
+                    half.bitwiseAND(up).alias("vn"),
+                    (s["d"] + F.when(i < turn, 1 - bit(d, F.lit(top))).otherwise(bit(up, side) - bit(down, side))).alias("d"),
+                )
+
+            return _let(diagonal, following)
+
+        start = F.struct(whole(mask - ((1 << edits) - 1)).alias("vp"), whole(0).alias("vn"), F.lit(edits).alias("d"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(b) - 1), start, step, lambda s: s["d"])
+
+    near = F.abs(F.size(first) - F.size(second)) <= edits
+    return F.when(~near, F.lit(edits + 1)).otherwise(_let(F.struct(first.alias("a"), second.alias("b")), distance))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -73,93 +119,70 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.filter(F.trim("line") != "").select("*", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"))
 
 
-def _letter_counts(line: Column) -> Column:
-    """How often each of ``_LETTERS`` occurs, up to 255, in one byte each of two longs."""
-    def packed(letters: str) -> Column:
-        counts = [F.least(F.length(line) - F.length(F.replace(line, F.lit(x), F.lit(""))), F.lit(255)).cast("long") for x in letters]
-        return sum((F.shiftleft(c, 8 * i) for i, c in enumerate(counts[1:], 1)), counts[0])
-
-    return F.struct(packed(_LETTERS[:8]).alias("x"), packed(_LETTERS[8:]).alias("y"))
-
-
-def _alike(a: str, b: str, edits: Column) -> Column:
-    """Whether lengths and letters leave room for that few edits: each changes two counts by one at most."""
-    byte = lambda x, i: F.shiftrightunsigned(x, 8 * i).bitwiseAND(F.lit(255))
-    changes = [F.abs(byte(F.col(f"{a}.letters.{h}"), i) - byte(F.col(f"{b}.letters.{h}"), i)) for h in "xy" for i in range(8)]
-    return (F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")) <= edits) & (sum(changes[1:], changes[0]) <= edits * 2)
+def _signs(words: Column) -> Column:
+    """64 bits, each the parity of the words that hash to it; an edit changes two at most."""
+    turned = lambda s, w: s.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int")))
+    return F.aggregate(words, F.lit(0).cast("long"), turned)
 
 
-def _line_keys(distinct: DataFrame, edits: int | None) -> DataFrame:
-    """``h1, about, own, key``: near copies share a key that is one's ``own``, not only a substring to look up."""
-    most = LEAST_EDITS if edits is None else edits
-    grown = RUN * (LEAST_EDITS + 2)  # the first length with more edits
-    n, about = F.col("about.n"), ["h1", "about"]
-    short = distinct.filter((n >= LEAST_CHARS) & (n < grown + LEAST_EDITS if edits is None else F.lit(True)))
-    keys = short.select(*about, F.posexplode(segment_keys(F.encode("line", "UTF-32"), n, most)).alias("role", "key"))
-    keys = keys.select(*about, (F.col("role") <= most).alias("own"), "key")
-    if edits is not None:
-        return keys
-    pieces = F.array_distinct(F.regexp_extract_all("line", F.lit(_PIECES), F.lit(1)))
-    # classes of length a quarter apart: a line is in its own and in that of the longest near copy
-    sizes = F.array_distinct(F.array(*[F.floor(F.log(1.25, x)) for x in (n.cast("double"), n * (1 + 1 / RUN))]))
-    long = distinct.filter(n >= grown).select(*about, F.explode(sizes).alias("size"), pieces.alias("pieces"))
-    long = long.select(*about, "size", F.explode("pieces").alias("piece"))
-    return keys.union(long.select(*about, F.lit(True).alias("own"), F.xxhash64("size", "piece").alias("key")))
+def near_earlier_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``h1``: hashes of the lines that are near copies of a line that comes first before them.
 
-
-def near_earlier_lines(distinct: DataFrame, edits: int | None) -> DataFrame:
-    """``h1``: hashes of the distinct lines that are near copies of a line that comes first before them.
-
-    Lines that share a key are first measured against the earliest of them
+    Lines that share a segment are first measured against the earliest of them
     only, which settles crowds of near copies with one pair a line. What that
-    leaves meets all earlier lines that share a key.
+    leaves meets all earlier lines that share a segment.
     """
-    def allowed(a: Column, b: Column) -> Column:
-        return allowed_edits(F.least(a, b)) if edits is None else F.lit(edits)
+    hashed = lines.select("h1", F.explode(F.array(words_of(F.col("line")))).alias("words")).filter(F.size("words") >= LEAST_WORDS)
+    keys = hashed.select("h1", F.inline(segment_keys(F.col("words"))))
+    shared = keys.groupBy("key").agg(F.min("h1").alias("a"), F.max("h1").alias("b"), F.max("own").alias("own")).filter("own and a <> b")
+    shared = broadcast_if_small(stage(shared.select("key"), "shared-segments"), 16)
+    members = stage(keys.join(shared, "key").groupBy("h1", "key").agg(F.max("own").alias("own")), "sharing-lines")
+    named = broadcast_if_small(stage(members.select("h1").distinct(), "named-lines"), 16)
+    texts = stage(
+        hashed.join(named, "h1").dropDuplicates(["h1"]).join(distinct.groupBy("h1").agg(F.min("first").alias("first")), "h1")
+        .select("h1", "words", F.struct("first", "h1", F.size("words").alias("n"), _signs(F.col("words")).alias("signs")).alias("about")),
+        "line-words",
+    )
+    members = stage(members.join(texts.select("h1", "about"), "h1"), "members")
 
-    about = F.struct("first", "h1", F.length("line").alias("n"), _letter_counts(F.col("line")).alias("letters"))
-    keys = _line_keys(distinct.select("h1", "line", about.alias("about")), edits)
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("own").alias("own")).filter((F.col("n") > 1) & F.col("own"))
-    shared = stage(shared.select("key"), "shared-keys")
-    members = stage(keys.join(broadcast_if_small(shared, 16), "key"), "members")
-    texts = distinct.select("h1", "line")
+    def alike(a: str, b: str) -> Column:
+        most = allowed_edits(F.least(f"{a}.n", f"{b}.n"))
+        differing = F.bit_count(F.col(f"{a}.signs").bitwiseXOR(F.col(f"{b}.signs")))
+        return (F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")) <= most) & (differing <= 2 * most)
 
     def near(pairs: DataFrame) -> DataFrame:
-        first, second = (texts.select(F.col("h1").alias(x), F.col("line").alias(f"line_{x}")) for x in "ab")
-        pairs = stage(pairs.distinct(), "pairs").join(first, "a").join(second, "b")
-        most = allowed(F.length("line_a"), F.length("line_b"))
-        return stage(pairs.filter(edit_distance(F.col("line_a"), F.col("line_b"), most) <= most).select(F.col("a").alias("h1")).distinct(), "near")
-
-    def meet(a: str, b: str) -> Column:
-        return _alike(a, b, allowed(F.col(f"{a}.n"), F.col(f"{b}.n")))
+        first, second = (texts.select(F.col("h1").alias(x), F.col("words").alias(f"words_{x}")) for x in "ab")
+        pairs = stage(pairs.distinct().join(first, "a").join(second, "b"), "pairs")
+        most = allowed_edits(F.least(F.size("words_a"), F.size("words_b")))
+        # measured in a step of its own: as a filter, the optimizer would copy the long expression
+        measured = pairs.select("a", most.alias("most"), edit_distance(F.col("words_a"), F.col("words_b")).alias("distance"))
+        return stage(stage(measured, "distances").filter("distance <= most").select(F.col("a").alias("h1")).distinct(), "near")
 
     earliest = members.groupBy("key").agg(F.min("about").alias("e"))
     settled = near(
-        members.join(earliest, "key").filter((F.col("h1") != F.col("e.h1")) & meet("about", "e"))
+        members.join(earliest, "key").filter((F.col("h1") != F.col("e.h1")) & alike("about", "e"))
         .select(F.col("h1").alias("a"), F.col("e.h1").alias("b"))
     )
     later = members.join(settled, "h1", "left_anti").select("key", F.col("own").alias("own_x"), F.col("about").alias("x"))
     earlier = members.select("key", F.col("own").alias("own_y"), F.col("about").alias("y"))
-    pairs = later.join(earlier, "key").filter((F.col("y.first") < F.col("x.first")) & (F.col("own_x") | F.col("own_y")) & meet("x", "y"))
+    pairs = later.join(earlier, "key").filter((F.col("y.first") < F.col("x.first")) & (F.col("own_x") | F.col("own_y")) & alike("x", "y"))
     return settled.union(near(pairs.select(F.col("x.h1").alias("a"), F.col("y.h1").alias("b"))))
 
 
-def repeated_lines(docs: DataFrame, edits: int | None = None) -> DataFrame:
+def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, doc, repeated``: for each document with any, the numbers of its lines that repeat earlier ones.
 
     Lines are in the order of ``doc_id`` and their number. One repeats an earlier
-    line if it equals it or, with ``LEAST_CHARS`` characters or more, comes
-    within ``edits`` edits of it, by default ``allowed_edits`` of the shorter
-    line. Blank lines repeat nothing.
+    line if it equals it or, with ``LEAST_WORDS`` words or more, comes within
+    ``allowed_edits`` words of it. Blank lines repeat nothing.
     """
     lines = _lines(docs)
     place = F.struct("doc_id", "doc", "at")
     distinct = stage(
-        lines.select("h1", "h2", place.alias("place"), "line").groupBy("h1", "h2")
-        .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times"), F.first("line").alias("line")),
+        lines.select("h1", "h2", place.alias("place")).groupBy("h1", "h2").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times")),
         "distinct-lines",
     )
-    earlier = near_earlier_lines(distinct, edits).withColumn("near", F.lit(True))
+    earlier = near_earlier_lines(lines, distinct).withColumn("near", F.lit(True))
     repeats = stage(
         distinct.join(earlier, "h1", "left").filter("times > 1 or near")
         .select("h1", "h2", "first", F.coalesce("near", F.lit(False)).alias("near")),
@@ -169,7 +192,7 @@ def repeated_lines(docs: DataFrame, edits: int | None = None) -> DataFrame:
     return found.groupBy("doc_id", "doc").agg(F.collect_set("at").alias("repeated"))
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int | None = None) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with each text cut to its lines that repeat no earlier one, and ``lines_dropped``.
 
     Every row stays, with an empty text if all its lines go. Rows equal in
@@ -177,13 +200,13 @@ def drop_repeated_lines(docs: DataFrame, edits: int | None = None) -> DataFrame:
     stay null; an earlier column ``lines_dropped`` is replaced.
     """
     docs = docs.drop("lines_dropped")
-    gone = stage(repeated_lines(docs, edits), "repeated").withColumnRenamed("doc_id", "_id")
-    lines = F.split("text", "\n")
-    kept = _let(lines, lambda own: F.transform(F.array_except(F.sequence(F.lit(0), F.size(own) - 1), "repeated"), lambda i: F.get(own, i)))
-    same = F.xxhash64("text") == F.col("doc")
-    return (
-        docs.join(broadcast_if_small(gone, 64), same & docs["doc_id"].eqNullSafe(F.col("_id")), "left")
-        .withColumn("text", F.when(F.col("repeated").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-        .withColumn("lines_dropped", F.coalesce(F.size("repeated"), F.lit(0)))
-        .select(*docs.columns, "lines_dropped")
+    gone = stage(repeated_lines(docs), "repeated").select(F.struct("doc_id", "doc", "repeated").alias("gone"))
+    # all columns in one struct, so that no name of theirs can clash
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("text_hash"))
+    same = (F.col("text_hash") == F.col("gone.doc")) & F.col("row.doc_id").eqNullSafe(F.col("gone.doc_id"))
+    lines = F.split("row.text", "\n")
+    kept = _let(lines, lambda own: F.transform(F.array_except(F.sequence(F.lit(0), F.size(own) - 1), "gone.repeated"), lambda i: F.get(own, i)))
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n")).alias("text")
+    return rows.join(broadcast_if_small(gone, 64), same, "left").select(
+        *[text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns], F.coalesce(F.size("gone.repeated"), F.lit(0)).alias("lines_dropped")
     )

@@ -1,19 +1,20 @@
-"""Line dedup against a comparison of all lines, and the edit distance against the built-in one."""
+"""Line dedup against a comparison of all lines, on invented text."""
 
 import random
 
 from pyspark.sql import functions as F
 
-from bazaar.llm.line_dedup import drop_repeated_lines, edit_distance
+from bazaar.llm.line_dedup import LEAST_WORDS, MOST_EDITS, drop_repeated_lines, edit_distance
 
+WORDS = ["".join(random.Random(i).choices("abcdefghé", k=1 + i % 7)) for i in range(400)]
 
-def edited(rng, text, n):
-    chars = list(text)
+
+def edited(rng, words, n):
+    words = list(words)
     for _ in range(n):
-        at = rng.randrange(len(chars))
-        kind = rng.randrange(3)
-        chars[at : at + (kind > 0)] = [] if kind == 2 else [rng.choice("abcé ")]
-    return "".join(chars)
+        at, kind = rng.randrange(len(words)), rng.randrange(3)
+        words[at : at + (kind > 0)] = [] if kind == 2 else [rng.choice(WORDS)]
+    return words
 
 
 def distance(a, b):
@@ -25,68 +26,50 @@ def distance(a, b):
     return row[-1]
 
 
-def test_edit_distance_within_the_band(spark):
-    rng = random.Random(4)
-    pairs = []
-    for _ in range(400):
-        a = "".join(rng.choices("abcé ", k=rng.randrange(5, 70)))
-        pairs.append((a, edited(rng, a, rng.randrange(0, 5))))
-    df = spark.createDataFrame(pairs, "a string, b string")
-    for edits in (1, 2, 4):
-        for r in df.withColumn("d", edit_distance(F.col("a"), F.col("b"), edits)).collect():
-            assert min(r.d, edits + 1) == min(distance(r.a, r.b), edits + 1), (edits, r)
-
-
-def expected(rows, edits):
+def expected(rows):
     """Each row's text without lines that an earlier line equals or nearly equals."""
     seen, out = [], []
     for doc, text in rows:
         kept = []
         for line in (text or "").split("\n"):
-            near = line.strip(" ") and any(
-                line == s or (min(len(line), len(s)) >= 20 and abs(len(line) - len(s)) <= edits and distance(line, s) <= edits) for s in seen
-            )
-            if not near:
+            words = [w for w in line.split(" ") if w]
+
+            def near(other):
+                n = min(len(words), len(other))
+                most = max(1, min(4, n // 16))
+                return n >= 10 and abs(len(words) - len(other)) <= most and distance(words, other) <= most
+
+            if not words or not any(line == s or near(w) for s, w in seen):
                 kept.append(line)
-            if line.strip(" "):
-                seen.append(line)
+            if words:
+                seen.append((line, words))
         out.append((doc, None if text is None else "\n".join(kept)))
     return out
 
 
+def test_edit_distance_within_the_band(spark):
+    rng = random.Random(4)
+    pairs = []
+    for _ in range(300):
+        a = rng.choices(range(9), k=rng.randrange(LEAST_WORDS, 70))
+        pairs.append((a, [int(x) for x in edited(rng, list(map(str, a)), rng.randrange(0, 7)) if x.isdigit()]))
+    df = spark.createDataFrame(pairs, "a array<long>, b array<long>")
+    for r in df.withColumn("d", edit_distance(F.col("a"), F.col("b"))).collect():
+        assert min(r.d, MOST_EDITS + 1) == min(distance(r.a, r.b), MOST_EDITS + 1), r
+
+
 def test_documents_with_shared_and_edited_lines(spark):
     rng = random.Random(5)
-    shared = ["".join(rng.choices("abcdefgh é", k=rng.randrange(18, 60))) for _ in range(12)]
+    shared = [rng.choices(WORDS, k=n) for n in (5, 9, 10, 15, 16, 17, 31, 32, 33, 36, 47, 48, 49, 52, 63, 64, 65, 68, 90, 200)]
     rows = []
-    for i in range(70):
-        lines = [edited(rng, rng.choice(shared), rng.randrange(0, 5)) if rng.random() < 0.5 else "".join(rng.choices("stuvwxyz ", k=40)) for _ in range(rng.randrange(0, 5))]
+    for i in range(160):
+        lines = [" ".join(edited(rng, rng.choice(shared), rng.randrange(0, 6))) for _ in range(rng.randrange(0, 5))]
         rows.append((i, "\n".join(lines + rng.choice([[], [""], ["short"], ["", "  ", "}"]]))))
-    rows += [(100, None), (101, ""), (102, rows[0][1]), (103, "x" * 1_500), (104, "y" + "x" * 1_500), (105, "\n".join(["again"] * 3000))]
-    df = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"at": F.lit("clash"), "line": F.lit(1), "_i": F.lit(0)})
-    for edits in (1, 2):
-        got = {r.doc_id: r for r in drop_repeated_lines(df, edits).collect()}
-        assert {k: r.text for k, r in got.items()} == dict(expected(rows, edits))
-        assert got[105].lines_dropped == 2999 and got[100].lines_dropped == 0
-
-
-def test_near_copies_of_long_lines(spark):
-    """Invented lines: copies with words replaced, or single edits spread evenly, in prose and in text without spaces."""
-    rng = random.Random(8)
-    word = lambda: "".join(rng.choices("abcdefghilmnorstu", k=rng.randrange(2, 10)))
-    rows, near = [], set()
-    for i, n in enumerate([66, 71, 72, 73, 90, 107, 108, 150, 197, 260, 400, 900] * 4):
-        line = " ".join(word() for _ in range(n))[:n] if i % 4 else "".join(rng.choices("abcdefgh", k=n))
-        most = max(2, n // 18 - 1)
-        chars = list(line)
-        for k in range(most):
-            chars[(k + 1) * n // (most + 1)] = "Z"
-        words = line.split(" ")
-        words[len(words) // 2] = "Q" * min(len(words[len(words) // 2]), most) + words[len(words) // 2][most:]
-        far = "".join("#" if at % 12 == 5 else c for at, c in enumerate(line))
-        rows += [(10 * i, line), (10 * i + 1, "".join(chars)), (10 * i + 2, " ".join(words)), (10 * i + 3, far)]
-        near |= {10 * i + 1, 10 * i + 2}
-    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.doc_id for r in got if r.lines_dropped} == near
+    rows += [(200, None), (201, ""), (202, rows[0][1]), (203, "x" * 1_500), (204, "y" + "x" * 1_500), (205, "\n".join(["again"] * 3000))]
+    df = spark.createDataFrame(rows, "doc_id long, text string").withColumns({c: F.lit("clash") for c in ("at", "line", "doc", "repeated", "_id", "gone")})
+    got = {r.doc_id: r for r in drop_repeated_lines(df).collect()}
+    assert {k: r.text for k, r in got.items()} == dict(expected(rows))
+    assert got[205].lines_dropped == 2999 and got[200].lines_dropped == 0 and got[0].repeated == got[0].gone == "clash"
 
 
 def test_repeated_and_null_ids_and_no_rows(spark):
