@@ -29,6 +29,8 @@ SCALE = 20
 #: Ids in a block (documents are not cut), lanes, and rows of lanes between checkpoints.
 BLOCK, LANES, ROWS = 1 << 19, 1024, 128
 _LOWEST = np.uint64(1 << 31)
+#: Bytes of ids that are counted together.
+COUNTED = 1 << 22
 
 
 class Coder:
@@ -83,17 +85,35 @@ class Coder:
 
 
 def _tokens(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """``doc_id, ids, counts``: each document's packed ids, then one row per partition with how often it holds each id."""
     end = int(end_id).to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, press = encoder(tokenizer).encode, zstandard.ZstdCompressor(1).compress
+        total, uncounted = np.zeros(0, np.int64), bytearray()
+
+        def counted() -> np.ndarray:
+            found = np.bincount(np.frombuffer(bytes(uncounted), "<u4"), minlength=len(total))
+            uncounted.clear()
+            found[: len(total)] += total
+            return found
+
+        def rows(docs: pa.Array, ids: list[bytes | None], counts: bytes | None) -> pa.RecordBatch:
+            return pa.record_batch([docs, pa.array(ids, pa.binary()), pa.array([counts] * len(ids), pa.binary())], ["doc_id", "ids", "counts"])
+
         for batch in batches:
-            ids = [encode(t.as_py() or b"") + end for t in batch.column(1).cast(pa.binary())]
-            # bytes of equal weight side by side compress better
-            packed = [press(np.frombuffer(i, np.uint8).reshape(-1, 4).T.tobytes()) for i in ids]
-            yield pa.record_batch([batch.column(0), pa.array(packed, pa.binary())], ["doc_id", "ids"])
+            packed = []
+            for text in batch.column(1).cast(pa.binary()):
+                ids = encode(text.as_py() or b"") + end
+                uncounted += ids
+                if len(uncounted) > COUNTED:
+                    total = counted()
+                # bytes of equal weight side by side compress better
+                packed.append(press(np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes()))
+            yield rows(batch.column(0), packed, None)
+        yield rows(pa.array([None], pa.int64()), [None], counted().tobytes())
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids binary")
+    return docs.mapInArrow(run, "doc_id long, ids binary, counts binary")
 
 
 def _unpacked(packed: pa.Array) -> Iterator[np.ndarray]:
@@ -109,19 +129,19 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 2)
     empty. Rows with a null ``doc_id`` come first, those that repeat one stay side by side.
     """
     spark = docs.sparkSession
-    ordered = stage(_tokens(docs, tokenizer, end_id).repartitionByRange("doc_id").sortWithinPartitions("doc_id").withColumn("part", F.spark_partition_id()), "tokens")
+    # dealt out before they are encoded, since finding the ranges runs over the rows once by itself
+    dealt = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    stored = stage(_tokens(dealt, tokenizer, end_id).withColumn("part", F.spark_partition_id()), "tokens")
+    ordered = stored.filter("ids is not null")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in _unpacked(batch.column(0)):
-                found = np.bincount(ids, minlength=len(total))
-                found[: len(total)] += total
-                total = found
-        used = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "n"])
-
-    counted = ordered.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+            for counts in batch.column(0):
+                found = np.frombuffer(counts.as_py(), np.int64)
+                used = np.flatnonzero(found)
+                yield pa.record_batch([pa.array(used, pa.int64()), pa.array(found[used], pa.int64())], ["id", "n"])
+
+    counted = stored.filter("counts is not null").select("counts").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     counted.coalesce(1).write.parquet(f"{folder}/frequencies")
     coder = _coder(spark, folder)
 
