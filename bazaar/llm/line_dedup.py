@@ -33,7 +33,7 @@ def words_of(line: Column) -> Column:
 
 
 def _shifts(edits: int, shorter: int) -> list[tuple[int, int]]:
-    """``segment, shift``: where the segments of a line may lie in one that is ``shorter`` words longer.
+    """``segment, shift``: where the segments of a line may lie in one that it is ``shorter`` than, by so many words.
 
     Edits before a segment, and after it, that leave one of the others unchanged first are ruled out.
     """
@@ -43,28 +43,26 @@ def _shifts(edits: int, shorter: int) -> list[tuple[int, int]]:
     ]
 
 
-def segment_keys(words: Column) -> Column:
-    """``key, own``: hashes of a line's own segments, and of further runs of words to look up in lines up to ``MOST_EDITS`` words shorter."""
-    places = F.array(*[
-        F.array(*[
-            F.array(*[F.struct(F.lit(i).alias("i"), F.lit(shift).alias("shift")) for i, shift in _shifts(edits, shorter)]) if shorter <= edits
-            else F.array().cast("array<struct<i:int,shift:int>>") for shorter in range(MOST_EDITS + 1)
-        ]) for edits in range(1, MOST_EDITS + 1)
-    ])
+def segment_keys(words: Column) -> tuple[Column, Column]:
+    """Hashes of a line's own segments, and of further runs of words to look up in lines up to ``MOST_EDITS`` words shorter.
 
-    def of_length(shorter: Column) -> Column:
-        length = F.size(words) - shorter
-        parts = allowed_edits(length) + 1
-
-        def key(p: Column) -> Column:
-            base, longer = F.floor(length / parts).cast("int"), length % parts
-            start = base * p["i"] + F.greatest(F.lit(0), longer - (parts - p["i"])) + p["shift"]
-            size = base + (p["i"] >= parts - longer).cast("int")
-            return F.struct(F.xxhash64(length, p["i"], F.slice(words, start + 1, size)).alias("key"), ((shorter == 0) & (p["shift"] == 0)).alias("own"))
-
-        return F.transform(F.get(F.get(places, parts - 2), shorter), key)
-
-    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(MOST_EDITS)), of_length))
+    Written out for each number of edits, so that it compiles to plain loops.
+    """
+    own, others = [], []
+    none = F.array().cast("array<bigint>")
+    for edits in range(1, MOST_EDITS + 1):
+        for shorter in range(edits + 1):
+            length, parts = F.size(words) - shorter, edits + 1
+            longer = length % parts
+            base, keys = ((length - longer) / parts).cast("int"), {True: [], False: []}
+            for i, shift in _shifts(edits, shorter):
+                start = base * i + F.greatest(F.lit(0), longer - (parts - i)) + shift
+                size = base + (longer >= parts - i).cast("int")
+                keys[shorter == shift == 0].append(F.xxhash64(length, F.lit(i), F.slice(words, start + 1, size)))
+            for found, of in ((own, keys[True]), (others, keys[False])):
+                if of:
+                    found.append(F.when(allowed_edits(length) == edits, F.array(*of)).otherwise(none))
+    return F.concat(*own), F.concat(*others)
 
 
 def _let(value: Column, body) -> Column:
@@ -133,8 +131,14 @@ def near_earlier_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     leaves meets all earlier lines that share a segment.
     """
     hashed = lines.select("h1", F.explode(F.array(words_of(F.col("line")))).alias("words")).filter(F.size("words") >= LEAST_WORDS)
-    keys = hashed.select("h1", F.inline(segment_keys(F.col("words"))))
-    shared = keys.groupBy("key").agg(F.min("h1").alias("a"), F.max("h1").alias("b"), F.max("own").alias("own")).filter("own and a <> b")
+    own, others = segment_keys(F.col("words"))
+    # the lambda keeps this step out of whole-stage code, where so many keys would make one method too long
+    n_own = _let(F.size("words"), lambda n: allowed_edits(n) + 1)
+    stored = stage(hashed.select("h1", n_own.alias("n_own"), F.concat(own, others).alias("keys")), "line-keys")
+    keys = stored.select("h1", "n_own", F.posexplode("keys").alias("at", "key")).select("h1", "key", (F.col("at") < F.col("n_own")).alias("own"))
+    # a short hash tells whether a key has several lines
+    short = F.hash("h1")
+    shared = keys.groupBy("key").agg(F.min(short).alias("a"), F.max(short).alias("b"), F.max("own").alias("own")).filter("own and a <> b")
     shared = broadcast_if_small(stage(shared.select("key"), "shared-segments"), 16)
     members = stage(keys.join(shared, "key").groupBy("h1", "key").agg(F.max("own").alias("own")), "sharing-lines")
     named = broadcast_if_small(stage(members.select("h1").distinct(), "named-lines"), 16)
