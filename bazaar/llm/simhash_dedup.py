@@ -211,7 +211,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 4, limit: int = 4) -> Dat
     firsts = stage(firsts.select(F.col("first.doc_id").alias("_id"), F.col("first.doc").alias("_doc")), "kept")
 
     def among_firsts(rows: DataFrame, doc: Column) -> DataFrame:
-        return rows.join(firsts, (doc == F.col("_doc")) & rows["doc_id"].eqNullSafe(F.col("_id")), "left_semi")
+        return rows.join(firsts, (doc == firsts["_doc"]) & rows["doc_id"].eqNullSafe(firsts["_id"]), "left_semi")
 
     kept = among_firsts(docs, F.xxhash64(docs["text"]))
     return kept if among_firsts(own, own["doc"]).count() == firsts.count() else kept.dropDuplicates(["doc_id", "text"])
