@@ -156,7 +156,7 @@ def near_earlier_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
 
     def near(pairs: DataFrame) -> DataFrame:
         first, second = (texts.select(F.col("h1").alias(x), F.col("words").alias(f"words_{x}")) for x in "ab")
-        pairs = stage(pairs.distinct().join(first, "a").join(second, "b"), "pairs")
+        pairs = pairs.distinct().join(first, "a").join(second, "b")
         most = allowed_edits(F.least(F.size("words_a"), F.size("words_b")))
         # measured in a step of its own: as a filter, the optimizer would copy the long expression
         measured = pairs.select("a", most.alias("most"), edit_distance(F.col("words_a"), F.col("words_b")).alias("distance"))

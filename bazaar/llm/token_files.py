@@ -31,6 +31,8 @@ BLOCK, LANES, ROWS = 1 << 19, 1024, 128
 _LOWEST = np.uint64(1 << 31)
 #: Bytes of ids that are counted together.
 COUNTED = 1 << 22
+#: Partitions whose counts one task adds up.
+COUNTS = 256
 
 
 class Coder:
@@ -135,13 +137,18 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 2)
     ordered = stored.filter("ids is not null")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
         for batch in batches:
             for counts in batch.column(0):
                 found = np.frombuffer(counts.as_py(), np.int64)
-                used = np.flatnonzero(found)
-                yield pa.record_batch([pa.array(used, pa.int64()), pa.array(found[used], pa.int64())], ["id", "n"])
-
-    counted = stored.filter("counts is not null").select("counts").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+                total = np.pad(total, (0, max(0, len(found) - len(total))))
+                total[: len(found)] += found
+        used = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "n"])
+
+    counts = stored.filter("counts is not null").select("counts")
+    merged = counts.coalesce(counts.count() // COUNTS + 1)
+    counted = merged.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     counted.coalesce(1).write.parquet(f"{folder}/frequencies")
     coder = _coder(spark, folder)
 
