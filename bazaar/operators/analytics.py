@@ -371,3 +371,24 @@ def category_price_trend(sales: DataFrame) -> DataFrame:
             "change_pct"
         ),
     )
+
+
+def vendor_price_index(sales: DataFrame, base_month: str) -> DataFrame:
+    """Monthly price level per category against ``base_month`` (100), comparing each item with itself.
+
+    An item's price in a month is the lower median of its amounts. Items sold
+    both then and in the base month count, weighted by their sales in the base
+    month. ``price_index`` is NULL without such items or if they cost nothing then.
+    """
+    items = sales.filter(F.col("item") != "").select(category_label().alias("category"), month_of().alias("month"), "item", "amount")
+    prices = lower_quantiles(items, ["category", "month", "item"], "amount", {"price": 0.5})
+    base = prices.filter(F.col("month") == base_month).select(
+        "category", "item", F.col("price").cast("double").alias("base_price"), F.col("n").alias("base_sales")
+    )
+    found = prices.join(base, ["category", "item"], "left").groupBy("category", "month").agg(
+        F.sum("n").cast("long").alias("sales"),
+        F.count("base_sales").alias("matched_items"),
+        F.sum(F.col("price") * F.col("base_sales")).alias("now"),
+        F.sum(F.col("base_price") * F.col("base_sales")).alias("then"),
+    )
+    return found.select("category", "month", "sales", "matched_items", F.when(F.col("then") > 0, F.col("now") * 100 / F.col("then")).alias("price_index"))

@@ -1,10 +1,10 @@
-"""Approximate aggregates with stated error bounds, all mergeable across partitions.
+"""Approximate aggregates with stated error bounds, each one sketch per group made in one pass.
 
-* distinct customers: HyperLogLog++ (``approx_count_distinct``), with an exact
-  count for groups whose estimate is small, where a sketch's error is largest
-  relative to the count;
-* price quantiles: Greenwald-Khanna summaries (``percentile_approx``);
+* distinct customers: theta sketches;
+* price quantiles: KLL sketches;
 * heavy hitters: frequent-items summaries (``approx_top_k``).
+
+Sketches have a fixed size and merge, so groups of any size cost the same to combine.
 """
 
 from __future__ import annotations
@@ -13,67 +13,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions.labels import category_label, month_of
-from bazaar.functions.quantiles import lower_quantiles
 
-# Relative standard error of the distinct-count sketch (0.01 keeps a 5% bound
-# five standard errors away).
-DISTINCT_RSD = 0.01
-# Groups whose estimate is below this are counted exactly.
-EXACT_BELOW = 200
-# percentile_approx accuracy: rank error at most n / accuracy.
-QUANTILE_ACCURACY = 10000
+# Distinct values that a theta sketch keeps, as a power of two: exact up to that many, then within 0.8 % (one standard error).
+DISTINCT_KEPT = 14
+# Size of a KLL sketch: quantiles are off by about 0.1 % of the ranks, and exact for groups smaller than this.
+QUANTILE_SIZE = 4096
 
 
 def approx_distinct_customers(sales: DataFrame) -> DataFrame:
     """Per month and shop: exact sale count and approximate distinct customers."""
-    g = sales.groupBy(month_of().alias("month"), "vendor").agg(
-        F.count(F.lit(1)).alias("sales"),
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("_approx"),
-    )
-    small = g.filter(F.col("_approx") < EXACT_BELOW).select("month", "vendor")
-    exact = (
-        sales.withColumn("month", month_of())
-        .join(small, ["month", "vendor"], "left_semi")
-        .select("month", "vendor", "customer_id")
-        .distinct()
-        .groupBy("month", "vendor")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    out = g.join(exact, ["month", "vendor"], "left")
-    return out.select(
-        "month", "vendor", "sales", F.coalesce("_exact", "_approx").cast("long").alias("customers")
-    )
-
-
-# Labels with fewer sales than this get exact quantiles: the sketch may be off
-# by one rank, which exceeds a 1% rank bound only on small groups.
-EXACT_QUANTILES_BELOW = 1000
-
-
-def approx_item_price_quantiles(sales: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Per category label: exact count and approximate 25th, 50th and 75th percentile prices.
-
-    Large labels use Greenwald-Khanna summaries (rank error about n / accuracy
-    plus one); labels with few sales use exact lower quantiles, computed from
-    value counts of those labels only.
-    """
-    labelled = sales.select(category_label().alias("category"), "amount")
-    g = labelled.groupBy("category").agg(
-        F.count(F.lit(1)).alias("sales"),
-        F.percentile_approx("amount", [0.25, 0.5, 0.75], accuracy).alias("_q"),
-    )
-    small = g.filter(F.col("sales") < EXACT_QUANTILES_BELOW).select("category")
-    exact = lower_quantiles(
-        labelled.join(small, "category", "left_semi"), ["category"], "amount", {"_p25": 0.25, "_p50": 0.5, "_p75": 0.75}, nearest=True
-    ).drop("n")
-    out = g.join(exact, "category", "left")
-    return out.select(
-        "category",
-        "sales",
-        F.coalesce("_p25", F.col("_q")[0]).cast("long").alias("p25"),
-        F.coalesce("_p50", F.col("_q")[1]).cast("long").alias("median"),
-        F.coalesce("_p75", F.col("_q")[2]).cast("long").alias("p75"),
-    )
+    sketch = F.call_function("theta_sketch_agg", F.col("customer_id"), F.lit(DISTINCT_KEPT))
+    found = sales.groupBy(month_of().alias("month"), "vendor").agg(F.count(F.lit(1)).alias("sales"), sketch.alias("sketch"))
+    return found.select("month", "vendor", "sales", F.call_function("theta_sketch_estimate", "sketch").cast("long").alias("customers"))
+
+
+def approx_item_price_quantiles(sales: DataFrame) -> DataFrame:
+    """Per category label: exact count and approximate 25th, 50th and 75th percentile prices, which are prices that occur."""
+    sketch = F.call_function("kll_sketch_agg_bigint", F.col("amount"), F.lit(QUANTILE_SIZE))
+    found = sales.groupBy(category_label().alias("category")).agg(F.count(F.lit(1)).alias("sales"), sketch.alias("sketch"))
+    return found.select("category", "sales", *[
+        F.call_function("kll_sketch_get_quantile_bigint", F.col("sketch"), F.lit(q).cast("double")).alias(name)
+        for name, q in (("p25", 0.25), ("median", 0.5), ("p75", 0.75))
+    ])
 
 
 # Items that a heavy-hitter summary keeps; its counts are too high by a few times N / ITEMS_TRACKED at most.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import analytics as a
 from bazaar.operators import sketches as k
-from bazaar.plans.params import REPORT_DATE
+from bazaar.plans.params import INDEX_BASE_MONTH, REPORT_DATE
 from bazaar.sources import tables as t
 
 
@@ -76,3 +76,7 @@ def approx_top_items(spark: SparkSession, root: str) -> DataFrame:
 
 def category_price_trend(spark: SparkSession, root: str) -> DataFrame:
     return a.category_price_trend(t.sales(spark, root))
+
+
+def vendor_price_index(spark: SparkSession, root: str) -> DataFrame:
+    return a.vendor_price_index(t.sales(spark, root), INDEX_BASE_MONTH)

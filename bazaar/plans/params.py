@@ -17,3 +17,5 @@ TOP_K = 10
 # Example dimension filters for the filter job.
 EXAMPLE_PROFESSIONS = ("Weaponsmith", "Chef")
 EXAMPLE_CATEGORIES = ("Rifle", "Pistol", "Chef")
+# Month against which the price index compares the others.
+INDEX_BASE_MONTH = "2021-12"

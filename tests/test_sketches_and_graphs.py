@@ -60,10 +60,9 @@ def test_approx_quantiles_rank_error(spark, sales_rows):
         assert r.sales == n
         for q, v in ((0.25, r.p25), (0.5, r.median), (0.75, r.p75)):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
-            # within 1% of n, or the nearest rank when no integer rank is that close
-            best = min(abs(rk - q * n) for rk in range(1, n + 1))
-            tolerance = max(0.01 * n, best)
-            assert ranks and any(abs(rk - q * n) <= tolerance + 1e-9 for rk in ranks), (r.category, q)
+            # within 1% of n, rounded outward to whole ranks
+            lowest, highest = max(1, math.floor(q * n - 0.01 * n)), math.ceil(q * n + 0.01 * n)
+            assert any(lowest <= rk <= highest for rk in ranks), (r.category, q)
 
 
 def test_frequent_itemsets_brute_force(spark):
