@@ -111,6 +111,9 @@ def edit_distance(first: Column, second: Column, edits: int = MOST_EDITS) -> Col
     return F.when(~near, F.lit(edits + 1)).otherwise(_let(F.struct(first.alias("a"), second.alias("b")), distance))
 
 
+_PLACE = ("doc_id", "doc", "at")
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """``doc_id, doc, at, line, h1, h2``: the lines that aren't blank; ``doc`` tells texts of one id apart."""
     lines = docs.select("doc_id", F.xxhash64("text").alias("doc"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
@@ -130,7 +133,7 @@ def near_earlier_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     only, which settles crowds of near copies with one pair a line. What that
     leaves meets all earlier lines that share a segment.
     """
-    hashed = lines.select("h1", F.explode(F.array(words_of(F.col("line")))).alias("words")).filter(F.size("words") >= LEAST_WORDS)
+    hashed = lines.select("h1", F.struct(*_PLACE).alias("place"), F.explode(F.array(words_of(F.col("line")))).alias("words")).filter(F.size("words") >= LEAST_WORDS)
     own, others = segment_keys(F.col("words"))
     # the lambda keeps this step out of whole-stage code, where so many keys would make one method too long
     n_own = _let(F.size("words"), lambda n: allowed_edits(n) + 1)
@@ -141,12 +144,12 @@ def near_earlier_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     shared = keys.groupBy("key").agg(F.min(short).alias("a"), F.max(short).alias("b"), F.max("own").alias("own")).filter("own and a <> b")
     shared = broadcast_if_small(stage(shared.select("key"), "shared-segments"), 16)
     members = stage(keys.join(shared, "key").groupBy("h1", "key").agg(F.max("own").alias("own")), "sharing-lines")
-    named = broadcast_if_small(stage(members.select("h1").distinct(), "named-lines"), 16)
-    texts = stage(
-        hashed.join(named, "h1").dropDuplicates(["h1"]).join(distinct.groupBy("h1").agg(F.min("first").alias("first")), "h1")
-        .select("h1", "words", F.struct("first", "h1", F.size("words").alias("n"), _signs(F.col("words")).alias("signs")).alias("about")),
-        "line-words",
-    )
+    named = stage(members.select("h1").distinct().join(distinct.groupBy("h1").agg(F.min("first").alias("first")), "h1"), "named-lines")
+    about = F.struct("first", "h1", F.size("words").alias("n"), _signs(F.col("words")).alias("signs")).alias("about")
+    # only the line at the first place counts, so the words of copies need no shuffle
+    texts = stage(hashed.join(broadcast_if_small(named, 48), "h1").filter("place = first").select("h1", "words", about), "line-words")
+    if texts.count() > named.count():  # equal rows share that place
+        texts = stage(texts.dropDuplicates(["h1"]), "line-words")
     members = stage(members.join(texts.select("h1", "about"), "h1"), "members")
 
     def alike(a: str, b: str) -> Column:
@@ -181,9 +184,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ``allowed_edits`` words of it. Blank lines repeat nothing.
     """
     lines = _lines(docs)
-    place = F.struct("doc_id", "doc", "at")
     distinct = stage(
-        lines.select("h1", "h2", place.alias("place")).groupBy("h1", "h2").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times")),
+        lines.select("h1", "h2", F.struct(*_PLACE).alias("place")).groupBy("h1", "h2").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times")),
         "distinct-lines",
     )
     earlier = near_earlier_lines(lines, distinct).withColumn("near", F.lit(True))
@@ -192,7 +194,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .select("h1", "h2", "first", F.coalesce("near", F.lit(False)).alias("near")),
         "repeats",
     )
-    found = lines.drop("line").join(broadcast_if_small(repeats, 48), ["h1", "h2"]).filter(F.col("near") | (place != F.col("first")))
+    found = lines.drop("line").join(broadcast_if_small(repeats, 48), ["h1", "h2"]).filter(F.col("near") | (F.struct(*_PLACE) != F.col("first")))
     return found.groupBy("doc_id", "doc").agg(F.collect_set("at").alias("repeated"))
 
 
