@@ -168,6 +168,26 @@ def fact_rows(store: LedgerStore, plan: DataFrame) -> tuple[DataFrame, DataFrame
     return store.with_new_ids(sale_rows, "shop_sales"), store.with_new_ids(purchase_rows, "shop_purchases")
 
 
+def record_loaded(store: LedgerStore, loaded: DataFrame, run_time: dt.datetime) -> None:
+    """Add a ledger row for the stored fact of each path in ``loaded(mail_id, file_path, file_mtime, month)``."""
+    keys = loaded.select(F.col("file_path").alias("source_key"), "month")
+    months = store.months_in(keys)
+    none = F.lit(None).cast("long")
+    links = [
+        store.read_months(name, months).join(keys, ["month", "source_key"], "left_semi")
+        .select(F.col("source_key").alias("file_path"), sale.alias("sale_id"), purchase.alias("purchase_id"))
+        for name, sale, purchase in zip(FACT_TABLES, (F.col("id"), none), (none, F.col("id")))
+    ]
+    current = store.read("mail_ingests")
+    # a ledger row that a broken-off run left behind is replaced, not doubled
+    ledger_rows = loaded.drop("month").join(links[0].unionByName(links[1]), "file_path")
+    fresh = store.with_new_ids(ledger_rows.withColumn("inserted_at", F.lit(run_time).cast("timestamp")), "mail_ingests").select(current.columns)
+    if current.join(fresh, "file_path", "left_semi").limit(1).count():
+        store.replace("mail_ingests", current.join(fresh, "file_path", "left_anti").unionByName(fresh))
+    else:
+        store.append("mail_ingests", fresh)
+
+
 def apply_ingest(store: LedgerStore, plan: DataFrame, run_time: dt.datetime | None = None) -> dict[str, int]:
     """Write a stored :func:`plan_ingest` result into the store; returns the run counts.
 
@@ -188,22 +208,7 @@ def apply_ingest(store: LedgerStore, plan: DataFrame, run_time: dt.datetime | No
                 add=staged.filter(F.col("reprocess")),
             )
 
-    keys = ins.select(F.col("file_path").alias("source_key"), _month("event_time").alias("month"))
-    months = store.months_in(keys)
-    none = F.lit(None).cast("long")
-    links = [
-        store.read_months(name, months).join(keys, ["month", "source_key"], "left_semi")
-        .select(F.col("source_key").alias("file_path"), sale.alias("sale_id"), purchase.alias("purchase_id"))
-        for name, sale, purchase in zip(FACT_TABLES, (F.col("id"), none), (none, F.col("id")))
-    ]
-    current = store.read("mail_ingests")
-    # a ledger row that a broken-off run left behind is replaced, not doubled
-    ledger_rows = ins.select("mail_id", "file_path", "file_mtime").join(links[0].unionByName(links[1]), "file_path")
-    fresh = store.with_new_ids(ledger_rows.withColumn("inserted_at", F.lit(run_time).cast("timestamp")), "mail_ingests").select(current.columns)
-    if current.join(fresh, "file_path", "left_semi").limit(1).count():
-        store.replace("mail_ingests", current.join(fresh, "file_path", "left_anti").unionByName(fresh))
-    else:
-        store.append("mail_ingests", fresh)
+    record_loaded(store, ins.select("mail_id", "file_path", "file_mtime", _month("event_time").alias("month")), run_time)
 
     failed = plan.filter(F.col("outcome") == "failed").select(
         "file_path", "mail_id", "reject_reason", "file_mtime", F.lit(store.run_id).alias("run_id")

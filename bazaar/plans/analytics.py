@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import analytics as a
 from bazaar.operators import sketches as k
-from bazaar.plans.params import INDEX_BASE_MONTH, REPORT_DATE
+from bazaar.operators import stock
+from bazaar.plans.params import DEFAULT_PERIOD, INDEX_BASE_MONTH, REPORT_DATE
 from bazaar.sources import tables as t
 
 
@@ -80,3 +81,8 @@ def category_price_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def vendor_price_index(spark: SparkSession, root: str) -> DataFrame:
     return a.vendor_price_index(t.sales(spark, root), INDEX_BASE_MONTH)
+
+
+def stock_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Units of each item that meet thirty days' demand nine times out of ten, by the last twelve months."""
+    return stock.stock_targets(t.sales(spark, root), REPORT_DATE, DEFAULT_PERIOD.start(REPORT_DATE))

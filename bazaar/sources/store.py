@@ -55,11 +55,13 @@ SNAPSHOT_SCHEMAS = {
     "csv_rejects": CSV_REJECTS_SCHEMA,
     "imported_customers": T.StructType().add("import_id", "string").add("customer_id", "long"),
     "undone_imports": T.StructType().add("import_id", "string"),
+    "refused_corrections": T.StructType().add("id", "long").add("sale_date", "timestamp_ntz").add("vendor", "string").add("item", "string").add("run_id", "string"),
     "summary_months": T.StructType().add("month", "string").add("version", "string").add("counted_at", "timestamp"),
 }
-SUMMARY_SCHEMAS = {
+MONTHLY_SCHEMAS = {
     "daily_sales": T.StructType().add("day", "date").add("vendor", "string").add("category", "string")
-    .add("sales", "long").add("credits", "long").add("month", "string")
+    .add("sales", "long").add("credits", "long").add("month", "string"),
+    "mail_archive": T.StructType([*t.MAIL_FILES_SCHEMA.fields]).add("run", "string").add("month", "string"),
 }
 
 
@@ -104,8 +106,8 @@ class LedgerStore:
     # -- reading ---------------------------------------------------------
     def read(self, name: str) -> DataFrame:
         """A table as a DataFrame; a table never written reads as empty."""
-        if name in FACT_TABLES or name in SUMMARY_SCHEMAS:
-            schema = SUMMARY_SCHEMAS.get(name) or T.StructType([*fact_schema(name).fields, T.StructField("month", T.StringType())])
+        if name in FACT_TABLES or name in MONTHLY_SCHEMAS:
+            schema = MONTHLY_SCHEMAS.get(name) or T.StructType([*fact_schema(name).fields, T.StructField("month", T.StringType())])
             path = self._path(name)
             if not path_exists(self.spark, path):
                 return self.spark.createDataFrame([], schema)
@@ -133,10 +135,14 @@ class LedgerStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def new_run(self) -> str:
+        """A label of its own for one call that changes the store."""
+        self._stage_no += 1
+        return f"{self.run_id}-{self._stage_no:03d}"
+
     def log_decisions(self, plan: DataFrame) -> DataFrame:
         """Keep what one load decided for each file, under its own number, and read it back."""
-        self._stage_no += 1
-        path = self._path("decisions", f"run={self.run_id}-{self._stage_no:03d}")
+        path = self._path("decisions", f"run={self.new_run()}")
         plan.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(plan.schema).parquet(path)
 
@@ -250,6 +256,10 @@ class LedgerStore:
         for month in sorted(set(months) - set(self.months_in(staged))):
             staged.drop("month").limit(0).write.mode("overwrite").parquet(f"{self._path(name)}/month={month}")
 
+    def append_months(self, name: str, rows: DataFrame) -> None:
+        """Add ``rows`` to a table partitioned by their ``month``."""
+        rows.write.mode("append").partitionBy("month").parquet(self._path(name))
+
     def month_versions(self, name: str) -> dict[str, str]:
         """A digest of each month's files in a fact table; it changes with every write to the month."""
         found: dict[str, list[str]] = {}
