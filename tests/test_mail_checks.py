@@ -45,6 +45,11 @@ def test_late_mail_lag(spark, folder):
     assert {r.month: (r.mails, r.late_mails, r.max_lag_seconds, r.median_lag_seconds) for r in got.collect()} == want
 
 
+def test_late_mail_lag_splits_each_text_once(spark, folder):
+    got = q.late_mail_lag(m.parse_mail_events(m.mail_lines(m.scan_mail_files(t.mail_files(spark, folder[0])))))
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_duplicate_mail_copies(spark, folder):
     root, rows = folder
     groups = collections.defaultdict(list)
