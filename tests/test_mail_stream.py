@@ -2,6 +2,8 @@
 
 import pytest
 
+from bazaar.operators import mail as m
+from bazaar.operators.mail_quality import new_mail
 from bazaar.sources import tables as t
 from bazaar.streaming import mail_stream as ms
 
@@ -21,3 +23,9 @@ def test_a_batch_takes_all_files_that_have_landed(spark, tmp_path, listing):
     query.awaitTermination()
     assert {p["batchId"] for p in query.recentProgress if p["numInputRows"]} == {0}
     assert sorted(r.file_path for r in spark.read.parquet(out).collect()) == [f"/mail/{i}.mail" for i in range(6)]
+
+
+def test_new_mail_is_parsed_once(spark, listing):
+    parsed = m.parse_mail(m.scan_mail_files(spark.read.parquet(listing)), "tag")
+    found = new_mail(parsed, t.empty(spark, t.LEDGER_SCHEMA))
+    assert not [f for f in found.inputFiles() if listing in f]
