@@ -2,6 +2,7 @@
 
 import pytest
 
+from bazaar.operators import ingest as ing
 from bazaar.operators import mail as m
 from bazaar.operators.mail_quality import new_mail
 from bazaar.sources import tables as t
@@ -29,3 +30,10 @@ def test_new_mail_is_parsed_once(spark, listing):
     parsed = m.parse_mail(m.scan_mail_files(spark.read.parquet(listing)), "tag")
     found = new_mail(parsed, t.empty(spark, t.LEDGER_SCHEMA))
     assert not [f for f in found.inputFiles() if listing in f]
+
+
+def test_decisions_do_not_parse_the_mail_again(spark, listing):
+    parsed = m.parse_mail(m.scan_mail_files(spark.read.parquet(listing)), "tag")
+    plan = ing.plan_ingest(parsed, *(t.empty(spark, s) for s in (t.LEDGER_SCHEMA, t.SALES_SCHEMA, t.PURCHASES_SCHEMA)))
+    assert [r.outcome for r in plan.collect()] == ["failed"] * 6
+    assert not [f for f in plan.inputFiles() if listing in f]
