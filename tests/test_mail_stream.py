@@ -1,6 +1,7 @@
 """Mail that arrives in several files, and mail that is parsed once for all its uses."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from bazaar.operators import ingest as ing
 from bazaar.operators import mail as m
@@ -37,3 +38,21 @@ def test_decisions_do_not_parse_the_mail_again(spark, listing):
     plan = ing.plan_ingest(parsed, *(t.empty(spark, s) for s in (t.LEDGER_SCHEMA, t.SALES_SCHEMA, t.PURCHASES_SCHEMA)))
     assert [r.outcome for r in plan.collect()] == ["failed"] * 6
     assert not [f for f in plan.inputFiles() if listing in f]
+
+
+def test_one_large_landing_file_is_read_by_all_tasks(spark, tmp_path):
+    # mail made up for the test
+    cores = spark.sparkContext.defaultParallelism
+    mail = spark.range(100 * cores).select(
+        F.format_string("/mail/%d.mail", "id").alias("file_path"), F.col("id").alias("file_mtime"), F.lit(b"1\n").alias("content")
+    )
+    mail.coalesce(1).write.parquet(f"{tmp_path}/landing/part=0")
+    mail.limit(cores).repartition(cores).write.parquet(f"{tmp_path}/landing/part=1")
+    read = []
+
+    def note(batch, batch_id):
+        read.extend(r["count"] for r in batch.groupBy(F.spark_partition_id().alias("task")).count().collect())
+
+    ms.run_batches(ms.read_mail_stream(spark, f"{tmp_path}/landing"), note, f"{tmp_path}/checkpoint").awaitTermination()
+    assert sum(read) == 101 * cores
+    assert max(read) <= 2 * 101
